@@ -76,8 +76,11 @@ def outcomes(requests: DataFrame, arrivals: DataFrame,
     cube and request kinds a null camera.
     """
     requests, arrivals = _counted(requests, arrivals, ttl_minutes)
-    current = current_requests(requests)
-    presence = arrival_presence(arrivals)
+    return outcomes_of(current_requests(requests), arrival_presence(arrivals))
+
+
+def outcomes_of(current: DataFrame, presence: DataFrame) -> DataFrame:
+    """Outcome rows from current requests and arrival presence (see :func:`outcomes`)."""
     pairs = needed_pairs(current, presence)
     status = request_status(current, presence).filter(F.col("status") != "empty")
     null_str = F.lit(None).cast("string")

@@ -126,3 +126,19 @@ def frame_cogroup(spark: SparkSession, folder: str) -> DataFrame:
 def fully_complete_frames(spark: SparkSession, folder: str) -> DataFrame:
     """Frames where every current request with cameras completed."""
     return R.fully_complete_frames(*_feeds(spark, folder))
+
+
+def routed_outcomes(spark: SparkSession, folder: str,
+                    ttl_minutes: int = DEFAULT_TTL_MINUTES) -> DataFrame:
+    """All four outcome kinds of the deadline join, written one folder per kind.
+
+    Each kind lands in its own partition of the outcome table, so downstream
+    sinks (alerts, dashboards, replays) read only the kind they serve.
+    """
+    from tessera.session import scratch_dir
+    from tessera.sources import sinks
+    out = scratch_dir(spark, "routed-outcomes")
+    columns = ["kind", "ts", "cube_id", "cam_id", "remaining"]
+    sinks.write_partitioned(R.outcomes(*_feeds(spark, folder), ttl_minutes=ttl_minutes)
+                            .select(*columns), out, "kind")
+    return sinks.read_partitioned(spark, out, columns)
