@@ -67,13 +67,16 @@ def running_max_before(df: DataFrame, order_cols: list[str], value: str, group:
 
 def clock_before(df: DataFrame, feeds: list[str], order_cols: list[str], value: str = "ts",
                  feed_col: str = "feed", name: str = "clock",
-                 partitions: int | None = None) -> DataFrame:
-    """Two-feed event-time clock just before each row.
+                 partitions: int | None = None, initial: dict | None = None) -> DataFrame:
+    """Multi-feed event-time clock just before each row.
 
     The clock is the smallest, over ``feeds``, of each feed's largest
     ``value`` among strictly earlier rows; it is null while any feed has no
     earlier row (minus infinity).  Rows are ordered by ``order_cols``.
+    ``initial`` maps a feed to the largest value it reached before these rows
+    (a stream carries it from one micro-batch to the next).
     """
+    initial = initial or {}
     ranged = _ranged(df, order_cols, partitions)
     part_max = ranged.groupBy(_PART).agg(
         *[F.max(F.when(F.col(feed_col) == f, F.col(value))).alias(f"_pmax{i}")
@@ -86,7 +89,10 @@ def clock_before(df: DataFrame, feeds: list[str], order_cols: list[str], value:
     per_feed: list[Column] = []
     for i, f in enumerate(feeds):
         local = F.max(F.when(F.col(feed_col) == f, F.col(value))).over(inside)
-        per_feed.append(F.greatest(local, F.col(f"_carry{i}")))
+        parts = [local, F.col(f"_carry{i}")]
+        if initial.get(f) is not None:
+            parts.append(F.lit(initial[f]).cast(df.schema[value].dataType))
+        per_feed.append(F.greatest(*parts))
     clock = per_feed[0]
     for c in per_feed[1:]:
         # least() skips nulls; a feed with no row yet must hold the clock at minus infinity
