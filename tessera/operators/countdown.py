@@ -1,0 +1,83 @@
+"""Emulation of the original order-dependent countdown join.
+
+The original job keeps, per frame, each request with a countdown set to the
+length of its camera list and, per camera, its waiting cubes and an arrival
+flag.  It reacts to each row in delivery order:
+
+* a request replaces the cube's request and, for every listed camera
+  (repeats included): an unknown camera gets the cube as its first waiter; a
+  camera still waiting adds the cube; a camera that arrived with no waiters
+  counts down this request; a camera that arrived and has waiters counts
+  down *those waiters* instead and unlists this cube;
+* an arrival marks the camera arrived and counts down every waiter, again
+  on every repeated delivery.
+
+A request is released when its countdown reaches zero.  This reproduces the
+original's double counting of repeated arrivals and the credit given to other
+cubes, for comparing its releases with the set-containment join.  Frames are
+independent, so rows are grouped by frame (``applyInPandas``) and each frame
+is replayed in seq order in one task.
+"""
+
+from __future__ import annotations
+
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql import types as T
+
+EMULATION_SCHEMA = T.StructType([
+    T.StructField("ts", T.TimestampType()),
+    T.StructField("cube_id", T.StringType()),
+    T.StructField("request_seq", T.LongType()),
+    T.StructField("released_at_seq", T.LongType()),
+    T.StructField("released_by", T.StringType()),
+])
+
+
+def replay_frame(pdf: pd.DataFrame) -> pd.DataFrame:
+    """Replay one frame's rows (feed, seq, ts, cube_id, cameras, cam_id) in seq order."""
+    pdf = pdf.drop_duplicates("seq").sort_values("seq", kind="stable")
+    ts = pdf["ts"].iloc[0]
+    countdown: dict[str, list] = {}
+    cameras: dict[str, list] = {}
+    out = []
+
+    def count_down(cube: str, at_seq: int, by: str) -> None:
+        entry = countdown.get(cube)
+        if entry is None:
+            return
+        entry[1] -= 1
+        if entry[1] == 0:
+            out.append((ts, cube, entry[0], at_seq, by))
+
+    for r in pdf.itertuples(index=False):
+        seq = int(r.seq)
+        if r.feed == "request":
+            listed = [c for c in (r.cameras if r.cameras is not None else []) if c is not None]
+            countdown[r.cube_id] = [seq, len(listed)]
+            for cam in listed:
+                entry = cameras.get(cam)
+                if entry is None:
+                    cameras[cam] = [[r.cube_id], False]
+                elif not entry[1]:
+                    if r.cube_id not in entry[0]:
+                        entry[0].append(r.cube_id)
+                elif not entry[0]:
+                    count_down(r.cube_id, seq, cam)
+                else:
+                    for waiter in list(entry[0]):
+                        count_down(waiter, seq, cam)
+                    if r.cube_id in entry[0]:
+                        entry[0].remove(r.cube_id)
+        else:
+            entry = cameras.setdefault(r.cam_id, [[], True])
+            entry[1] = True
+            for waiter in list(entry[0]):
+                count_down(waiter, seq, r.cam_id)
+    return pd.DataFrame(out, columns=EMULATION_SCHEMA.fieldNames())
+
+
+def countdown_releases(tagged: DataFrame) -> DataFrame:
+    """Releases of the original countdown, one row per release, from tagged feed rows."""
+    return (tagged.select("feed", "seq", "ts", "cube_id", "cameras", "cam_id")
+            .groupBy("ts").applyInPandas(replay_frame, EMULATION_SCHEMA))
