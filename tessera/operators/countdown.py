@@ -1,6 +1,6 @@
-"""Emulation of the original order-dependent countdown join.
+"""Emulation of the order-dependent countdown release rule.
 
-The original job keeps, per frame, each request with a countdown set to the
+The countdown rule keeps, per frame, each request with a countdown set to the
 length of its camera list and, per camera, its waiting cubes and an arrival
 flag.  It reacts to each row in delivery order:
 
@@ -13,7 +13,7 @@ flag.  It reacts to each row in delivery order:
   on every repeated delivery.
 
 A request is released when its countdown reaches zero.  This reproduces the
-original's double counting of repeated arrivals and the credit given to other
+rule's double counting of repeated arrivals and the credit given to other
 cubes, for comparing its releases with the set-containment join.  Frames are
 independent, so rows are grouped by frame (``applyInPandas``) and each frame
 is replayed in seq order in one task.
@@ -78,6 +78,6 @@ def replay_frame(pdf: pd.DataFrame) -> pd.DataFrame:
 
 
 def countdown_releases(tagged: DataFrame) -> DataFrame:
-    """Releases of the original countdown, one row per release, from tagged feed rows."""
+    """Releases of the countdown rule, one row per release, from tagged feed rows."""
     return (tagged.select("feed", "seq", "ts", "cube_id", "cameras", "cam_id")
             .groupBy("ts").applyInPandas(replay_frame, EMULATION_SCHEMA))

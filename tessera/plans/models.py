@@ -39,11 +39,11 @@ def arrival_delay_model(spark: SparkSession, folder: str) -> DataFrame:
     return delay_profile(read_arrivals(spark, folder))
 
 
-def reference_countdown_emulation(spark: SparkSession, folder: str) -> DataFrame:
-    """Releases of the original countdown, flagged by whether set containment agrees.
+def countdown_emulation(spark: SparkSession, folder: str) -> DataFrame:
+    """Releases of the order-dependent countdown rule, flagged by whether set containment agrees.
 
     ``contained`` is true when the completion join (no expiry) also completes
-    that request version; false rows are the original's wrong releases.
+    that request version; false rows are releases the countdown gets wrong.
     """
     requests, arrivals = read_requests(spark, folder), read_arrivals(spark, folder)
     tagged = both_feeds(requests, arrivals)

@@ -112,7 +112,7 @@ def test_completion_model_beats_cube_rate(spark, data_root):
     assert loss(model) <= 1.02 * loss(base)
 
 
-def test_countdown_emulation_reproduces_original_defects(spark):
+def test_countdown_emulation_reproduces_its_defects(spark):
     import datetime as dt
     from tessera.operators.countdown import countdown_releases
     t = dt.datetime(2019, 4, 27, 12, 0, 0)
@@ -134,6 +134,6 @@ def test_delay_profile_shape(spark, data_root):
     assert len(out) > 0
     assert (out.p50 <= out.p90).all() and (out.p90 <= out.p99).all()
     assert (out.deadline_s >= out.p99).all() and (out.alert_s >= out.deadline_s).all()
-    emu = Q.reference_countdown_emulation(spark, folder)
+    emu = Q.countdown_emulation(spark, folder)
     assert set(emu.columns) >= {"ts", "cube_id", "request_seq", "contained"}
     emu.count()
