@@ -37,6 +37,16 @@ def within_deadline(feed: DataFrame, ttl_minutes: int | None = DEFAULT_TTL_MINUT
     return feed.filter(in_time("arrived_at", "ts", ttl_minutes))
 
 
+def keyed(feed: DataFrame, id_col: str) -> DataFrame:
+    """Rows with both key columns set; a row without a frame time or id has no frame.
+
+    Stating the filter once, at the source of every branch, also lets Spark
+    reuse one shuffle for branches that would otherwise differ only by the
+    null checks it infers from their joins.
+    """
+    return feed.filter(F.col("ts").isNotNull() & F.col(id_col).isNotNull())
+
+
 def current_requests(requests: DataFrame, with_versions: bool = False) -> DataFrame:
     """Latest version of every ``(ts, cube_id)``: ts, cube_id, seq, cameras, arrived_at.
 
@@ -46,7 +56,7 @@ def current_requests(requests: DataFrame, with_versions: bool = False) -> DataFr
     aggs = [F.max_by(F.struct("seq", "cameras", "arrived_at"), "seq").alias("_r")]
     if with_versions:
         aggs.append(F.count_distinct("seq").alias("versions"))
-    out = requests.groupBy("ts", "cube_id").agg(*aggs)
+    out = keyed(requests, "cube_id").groupBy("ts", "cube_id").agg(*aggs)
     cols = ["ts", "cube_id", F.col("_r.seq").alias("seq"), F.col("_r.cameras").alias("cameras"),
             F.col("_r.arrived_at").alias("arrived_at")]
     if with_versions:
@@ -66,12 +76,12 @@ def requirements(current: DataFrame) -> DataFrame:
 
 def arrival_presence(arrivals: DataFrame) -> DataFrame:
     """One row per ``(ts, cam_id)`` that delivered, with its first (lowest) ``seq``."""
-    return arrivals.groupBy("ts", "cam_id").agg(F.min("seq").alias("first_seq"))
+    return keyed(arrivals, "cam_id").groupBy("ts", "cam_id").agg(F.min("seq").alias("first_seq"))
 
 
 def first_arrivals(arrivals: DataFrame) -> DataFrame:
     """Per ``(ts, cam_id)``: first and last seq, first delivery time, distinct deliveries."""
-    return (arrivals.groupBy("ts", "cam_id")
+    return (keyed(arrivals, "cam_id").groupBy("ts", "cam_id")
             .agg(F.min("seq").alias("first_seq"),
                  F.max("seq").alias("last_seq"),
                  F.min_by("arrived_at", "seq").alias("first_arrived_at"),
