@@ -33,6 +33,12 @@ LINE_SCHEMA = T.StructType([
 ])
 
 
+def pin_utc(spark: SparkSession) -> None:
+    """Frame times are UTC: hours, dates, text parsing and rendering read the session zone."""
+    if spark.conf.get("spark.sql.session.timeZone", None) != "UTC":
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+
+
 def _table(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
 
@@ -44,21 +50,25 @@ def _conform(df: DataFrame, schema: T.StructType) -> DataFrame:
 
 def read_requests(spark: SparkSession, folder: str) -> DataFrame:
     """The typed request feed (``frame_requests``) of a table folder."""
+    pin_utc(spark)
     return _conform(spark.read.parquet(_table(folder, "frame_requests")), REQUEST_SCHEMA)
 
 
 def read_arrivals(spark: SparkSession, folder: str) -> DataFrame:
     """The typed arrival feed (``tile_arrivals``) of a table folder."""
+    pin_utc(spark)
     return _conform(spark.read.parquet(_table(folder, "tile_arrivals")), ARRIVAL_SCHEMA)
 
 
 def read_request_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Landed request text (``request_lines``): one row per line of a landed file."""
+    pin_utc(spark)
     return _conform(spark.read.parquet(_table(folder, "request_lines")), LINE_SCHEMA)
 
 
 def read_arrival_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Landed arrival text (``arrival_lines``)."""
+    pin_utc(spark)
     return _conform(spark.read.parquet(_table(folder, "arrival_lines")), LINE_SCHEMA)
 
 

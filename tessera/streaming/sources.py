@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tessera.sources.feeds import ARRIVAL_SCHEMA, REQUEST_SCHEMA
+from tessera.sources.feeds import ARRIVAL_SCHEMA, REQUEST_SCHEMA, pin_utc
 
 #: Layout of both feeds in one stream.  ``pos`` is the delivery position as
 #: text that sorts in delivery order (the zero-padded seq of a typed row, or
@@ -36,6 +36,7 @@ END_OF_INPUT = dt.datetime(2999, 12, 31, 0, 0, 0)
 def stream_requests(spark: SparkSession, location: str,
                     max_files_per_trigger: int | None = None) -> DataFrame:
     """The request feed as a stream of parquet files landing in ``location``."""
+    pin_utc(spark)
     reader = spark.readStream.schema(REQUEST_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
@@ -45,6 +46,7 @@ def stream_requests(spark: SparkSession, location: str,
 def stream_arrivals(spark: SparkSession, location: str,
                     max_files_per_trigger: int | None = None) -> DataFrame:
     """The arrival feed as a stream of parquet files landing in ``location``."""
+    pin_utc(spark)
     reader = spark.readStream.schema(ARRIVAL_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)

@@ -23,3 +23,13 @@ CASES = [
 def test_matches_oracle(spark, data_root, scale, name, query):
     folder = os.path.join(data_root, scale)
     assert_same(query(spark, folder), duck(folder, sql_file(name)))
+
+
+def test_results_do_not_depend_on_session_zone(spark, data_root):
+    from tessera.plans import analytics
+    folder = os.path.join(data_root, "sf0.001")
+    spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+    assert_same(Q.parse_request_lines(spark, folder), duck(folder, sql_file("parse_request_lines")))
+    spark.conf.set("spark.sql.session.timeZone", "Asia/Kolkata")
+    assert_same(analytics.hourly_completion_rate(spark, folder),
+                duck(folder, sql_file("hourly_completion_rate")))
