@@ -137,7 +137,7 @@ def routed_outcomes(spark: SparkSession, folder: str,
     """
     from tessera.session import scratch_dir
     from tessera.sources import sinks
-    out = scratch_dir(spark, "routed-outcomes")
+    out = f"{scratch_dir(spark, 'routed-outcomes')}/outcomes"
     columns = ["kind", "ts", "cube_id", "cam_id", "remaining"]
     sinks.write_partitioned(R.outcomes(*_feeds(spark, folder), ttl_minutes=ttl_minutes)
                             .select(*columns), out, "kind")

@@ -67,7 +67,7 @@ def validation_summary(request_lines: DataFrame, arrival_lines: DataFrame,
 
 def feed_validation_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Validation counts per file in quarantine mode, invalid lines written aside."""
-    quarantine = scratch_dir(spark, "quarantine")
+    quarantine = f"{scratch_dir(spark, 'quarantine')}/lines"
     return validation_summary(*_lines(spark, folder), mode="quarantine", quarantine=quarantine)
 
 

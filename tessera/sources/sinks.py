@@ -1,18 +1,20 @@
-"""Durable sinks for outcome tables."""
+"""Durable sinks.  Writers never delete: outputs are new paths or appended attempts."""
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 
-def write_partitioned(df: DataFrame, path: str, by: str = "kind") -> None:
-    """Write ``df`` as parquet partitioned by ``by`` (one folder per kind).
+def write_table(df: DataFrame, path: str) -> None:
+    """Write a parquet table to a new ``path`` (fails if it exists)."""
+    df.write.mode("errorifexists").parquet(path)
 
-    Overwrite mode with dynamic partition overwrite makes a re-run on the same
-    input replace exactly the partitions it produces.
-    """
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(by).parquet(path))
+
+def write_partitioned(df: DataFrame, path: str, by: str = "kind") -> None:
+    """Write a new parquet table at ``path`` partitioned by ``by`` (one folder per kind)."""
+    df.write.mode("errorifexists").partitionBy(by).parquet(path)
 
 
 def read_partitioned(spark: SparkSession, path: str, columns: list[str]) -> DataFrame:
@@ -20,6 +22,30 @@ def read_partitioned(spark: SparkSession, path: str, columns: list[str]) -> Data
     return spark.read.parquet(path).select(*columns)
 
 
-def write_table(df: DataFrame, path: str) -> None:
-    """Write (or replace) a parquet table."""
-    df.write.mode("overwrite").parquet(path)
+def committed(spark: SparkSession, folder: str) -> bool:
+    """Whether some write attempt under ``folder`` completed (has a ``_SUCCESS`` marker)."""
+    jvm = spark.sparkContext._jvm
+    pattern = jvm.org.apache.hadoop.fs.Path(f"{folder}/attempt=*/_SUCCESS")
+    fs = pattern.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    found = fs.globStatus(pattern)
+    return found is not None and len(found) > 0
+
+
+def write_attempt(df: DataFrame, folder: str, partition_by: str | None = None) -> str:
+    """Write ``df`` as a new attempt folder under ``folder``; return its path.
+
+    A retried micro-batch or merge writes a fresh attempt next to an
+    unfinished one instead of replacing it; readers and downstream operators
+    are idempotent to the copies.
+    """
+    path = f"{folder}/attempt={uuid.uuid4().hex}"
+    writer = df.write.mode("errorifexists")
+    if partition_by:
+        writer = writer.partitionBy(partition_by)
+    writer.parquet(path)
+    return path
+
+
+def attempts(folder: str) -> str:
+    """Glob of the attempt folders under every batch folder of ``folder``."""
+    return f"{folder}/batch_id=*/attempt=*"

@@ -1,21 +1,22 @@
 """Durable feed tables: de-duplicated copies and an incrementally merged status table.
 
 Tables are parquet folders partitioned by the date of the frame time
-(``dt``).  A frame never spans two dates, so every merge touches only the
-date partitions its rows fall in, and rewrites exactly those
-(dynamic partition overwrite).  Rewritten partitions are first staged under
-a fresh folder, so a merge never reads and overwrites the same files.
+(``dt``); a frame never spans two dates, so a merge touches only the dates
+its rows fall in.  Tables are append-only: a writer appends the rows the
+table does not hold yet and never deletes, so re-running a load or a merge
+leaves what readers see unchanged.  New rows are staged under a fresh
+folder first, so no job reads and appends the same files.
 """
 
 from __future__ import annotations
 
+import time
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tessera.operators.completion import (
-    arrival_presence, current_requests, request_status,
-)
+from tessera.operators.completion import arrival_presence, current_requests, request_status
 from tessera.session import scratch_dir
 from tessera.sources.feeds import ARRIVAL_SCHEMA, REQUEST_SCHEMA
 from tessera.streaming.sources import path_exists
@@ -32,19 +33,40 @@ def _with_date(df: DataFrame) -> DataFrame:
     return df.withColumn(DATE, F.to_date("ts"))
 
 
-def _overwrite_dates(df: DataFrame, path: str) -> None:
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(DATE).parquet(path))
+def _stage(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
+    path = f"{scratch_dir(spark, name)}/rows"
+    df.write.parquet(path)
+    return spark.read.parquet(path)
+
+
+def append_new_rows(spark: SparkSession, rows: DataFrame, path: str,
+                    schema: T.StructType) -> DataFrame:
+    """Append to the table at ``path`` the rows whose seq it does not hold; return them.
+
+    Replays are reduced to one row per seq first; only the date partitions
+    the rows fall in are read to find the seqs already stored.
+    """
+    fresh = _with_date(rows.dropDuplicates(["seq"]))
+    if path_exists(spark, path):
+        dates = fresh.select(DATE).distinct()
+        stored = (spark.read.schema(_dated(schema)).parquet(path)
+                  .join(F.broadcast(dates), DATE, "left_semi").select("seq", DATE))
+        fresh = fresh.join(stored, ["seq", DATE], "left_anti")
+    fresh = _stage(spark, fresh, "table-append")
+    fresh.write.mode("append").partitionBy(DATE).parquet(path)
+    return fresh
 
 
 def ingest_typed_feeds(requests: DataFrame, arrivals: DataFrame, out: str) -> None:
-    """Write each delivered row once (replays removed) to ``out/requests`` and ``out/arrivals``.
+    """Keep ``out/requests`` and ``out/arrivals`` holding each delivered row once.
 
-    Values are unchanged.  Re-running on the same input rewrites the same
-    date partitions with the same rows, so the tables do not change.
+    Values are unchanged.  Re-running on the same input appends nothing.
     """
-    _overwrite_dates(_with_date(requests.dropDuplicates(["seq"])), f"{out}/requests")
-    _overwrite_dates(_with_date(arrivals.dropDuplicates(["seq"])), f"{out}/arrivals")
+    spark = requests.sparkSession
+    append_new_rows(spark, requests.select(*REQUEST_SCHEMA.fieldNames()), f"{out}/requests",
+                    REQUEST_SCHEMA)
+    append_new_rows(spark, arrivals.select(*ARRIVAL_SCHEMA.fieldNames()), f"{out}/arrivals",
+                    ARRIVAL_SCHEMA)
 
 
 def read_ingested(spark: SparkSession, out: str) -> DataFrame:
@@ -66,46 +88,39 @@ def merge_status(spark: SparkSession, table: str, requests: DataFrame,
                  arrivals: DataFrame) -> None:
     """Upsert a batch of feed rows into the request status table at ``table``.
 
-    Keeps three date-partitioned tables: ``current`` (latest request per
-    (ts, cube_id)), ``presence`` (first arrival seq per (ts, cam_id)) and
-    ``status``.  For the dates the batch touches, the stored rows are unioned
-    with the batch and reduced again (max seq wins, presence keeps the
-    smallest seq), and the status of those dates is recomputed.  Every step
-    is idempotent and order-free, so re-merging a batch or splitting the input
-    differently gives the same table.
+    The feed rows are appended once per seq to ``table/requests`` and
+    ``table/arrivals``.  The status of every request in the dates the batch
+    touches is recomputed from those tables and appended to ``table/status``
+    under a new, increasing version; :func:`read_status` keeps the newest
+    version per (ts, cube_id).  Every step is idempotent and order-free, so
+    re-merging a batch or splitting the input differently gives the same
+    status.
     """
-    dates = (requests.select(F.to_date("ts").alias(DATE))
-             .union(arrivals.select(F.to_date("ts").alias(DATE))).distinct())
-    stage = scratch_dir(spark, "status-merge")
-
-    def merged(name: str, batch: DataFrame, schema, reduce) -> DataFrame:
-        path = f"{table}/{name}"
-        rows = _with_date(batch)
-        if path_exists(spark, path):
-            old = (spark.read.schema(_dated(schema)).parquet(path)
-                   .join(F.broadcast(dates), DATE, "left_semi"))
-            rows = rows.unionByName(old.select(*rows.columns))
-        reduced = _with_date(reduce(rows.drop(DATE)))
-        reduced.write.mode("overwrite").parquet(f"{stage}/{name}")
-        return spark.read.parquet(f"{stage}/{name}")
-
-    current_schema = REQUEST_SCHEMA
-    current = merged("current", requests.select(*current_schema.fieldNames()), current_schema,
-                     current_requests)
-    presence_schema = ARRIVAL_SCHEMA
-    presence_rows = arrivals.select(*presence_schema.fieldNames())
-    presence = merged("presence", presence_rows, presence_schema,
-                      lambda df: arrival_presence(df).select(
-                          F.col("first_seq").alias("seq"), "ts", "cam_id",
-                          F.lit(None).cast("timestamp").alias("arrived_at")))
-    status = request_status(current.drop(DATE),
-                            presence.drop(DATE).withColumnRenamed("seq", "first_seq"))
-    _overwrite_dates(_with_date(status.select(*STATUS_COLUMNS)), f"{stage}/status")
-    _overwrite_dates(spark.read.parquet(f"{stage}/current"), f"{table}/current")
-    _overwrite_dates(spark.read.parquet(f"{stage}/presence"), f"{table}/presence")
-    _overwrite_dates(spark.read.parquet(f"{stage}/status"), f"{table}/status")
+    version = time.time_ns()
+    req = append_new_rows(spark, requests.select(*REQUEST_SCHEMA.fieldNames()),
+                          f"{table}/requests", REQUEST_SCHEMA)
+    arr = append_new_rows(spark, arrivals.select(*ARRIVAL_SCHEMA.fieldNames()),
+                          f"{table}/arrivals", ARRIVAL_SCHEMA)
+    if not path_exists(spark, f"{table}/requests"):
+        return
+    dates = F.broadcast(req.select(DATE).union(arr.select(DATE)).distinct())
+    all_req = (spark.read.schema(_dated(REQUEST_SCHEMA)).parquet(f"{table}/requests")
+               .join(dates, DATE, "left_semi"))
+    if path_exists(spark, f"{table}/arrivals"):
+        all_arr = (spark.read.schema(_dated(ARRIVAL_SCHEMA)).parquet(f"{table}/arrivals")
+                   .join(dates, DATE, "left_semi"))
+    else:
+        all_arr = arr
+    status = request_status(current_requests(all_req.drop(DATE)),
+                            arrival_presence(all_arr.drop(DATE)))
+    (_with_date(status.select(*STATUS_COLUMNS)).withColumn("version", F.lit(version))
+     .write.mode("append").partitionBy(DATE).parquet(f"{table}/status"))
 
 
 def read_status(spark: SparkSession, table: str) -> DataFrame:
-    """The merged status table."""
-    return spark.read.parquet(f"{table}/status").select(*STATUS_COLUMNS)
+    """The merged status table: the newest version of every (ts, cube_id)."""
+    cols = [c for c in STATUS_COLUMNS if c not in ("ts", "cube_id")]
+    newest = F.max_by(F.struct(*cols), "version")
+    return (spark.read.parquet(f"{table}/status").groupBy("ts", "cube_id")
+            .agg(newest.alias("_s"))
+            .select("ts", "cube_id", *[F.col(f"_s.{c}").alias(c) for c in cols]))

@@ -1,15 +1,14 @@
 """Monitoring streams: per-hour feed volumes, exact and approximate.
 
 ``hourly_counts`` keeps exact distinct counts per feed and hour of frame
-time (rows, frames, ids) as an incrementally maintained table: every
-micro-batch merges its distinct (feed, hour, metric, key) entries into a
-key table partitioned by hour and recounts only the hours it touched.
-Replays, late rows and replayed micro-batches change nothing, and the work
-per batch is bounded by the hours it touches.
+time (rows, frames, ids) as an append-only key table: every micro-batch
+appends the distinct (feed, hour, metric, key) entries the table does not
+hold yet, checking only the hours it touches, and readers count keys per
+hour.  Replays, late rows and replayed micro-batches change nothing.
 
 ``hourly_distinct_approx`` keeps one HyperLogLog++ sketch per hour and feed
-in streaming state (a few kilobytes per hour) and rewrites the small result
-table after every micro-batch.
+in streaming state (a few kilobytes per hour) and appends a snapshot of the
+small result after every micro-batch; readers take the newest snapshot.
 """
 
 from __future__ import annotations
@@ -19,6 +18,7 @@ from pyspark.sql import functions as F
 
 from tessera.functions.columns import DEFAULT_TTL_MINUTES, deadline, hour_of
 from tessera.session import scratch_dir
+from tessera.sources.sinks import committed, write_attempt
 from tessera.streaming.sources import path_exists
 
 HOUR_KEY = "hour_key"
@@ -43,32 +43,27 @@ def _keys(rows: DataFrame, ttl_minutes: int) -> DataFrame:
 
 def merge_hourly_batch(batch: DataFrame, batch_id: int, table: str,
                        ttl_minutes: int = DEFAULT_TTL_MINUTES) -> None:
-    """Merge one micro-batch of feed rows into the hourly key and count tables."""
+    """Append the micro-batch's keys that the hourly key table does not hold yet."""
     spark = batch.sparkSession
+    target = f"{table}/keys/batch_id={batch_id:012d}"
+    if committed(spark, target):
+        return
     stage = scratch_dir(spark, "hourly-merge")
     new = _keys(batch, ttl_minutes)
-    new.write.mode("overwrite").parquet(f"{stage}/new")
+    new.write.parquet(f"{stage}/new")
     new = spark.read.parquet(f"{stage}/new")
     keys_path = f"{table}/keys"
-    merged = new
     if path_exists(spark, keys_path):
         hours = new.select(HOUR_KEY).distinct()
-        old = spark.read.parquet(keys_path).join(F.broadcast(hours), HOUR_KEY, "left_semi")
-        merged = new.unionByName(old.select(*new.columns))
-    merged = (merged.groupBy("feed", "hour", "metric", "key", HOUR_KEY)
-              .agg(F.max("late").alias("late")))
-    merged.write.mode("overwrite").parquet(f"{stage}/keys")
-    merged = spark.read.parquet(f"{stage}/keys")
-    counts = (merged.groupBy("feed", "hour", HOUR_KEY)
-              .agg(F.count(F.when(F.col("metric") == "rows", 1)).cast("bigint").alias("rows"),
-                   F.count(F.when(F.col("metric") == "frames", 1)).cast("bigint")
-                   .alias("frames"),
-                   F.count(F.when(F.col("metric") == "ids", 1)).cast("bigint").alias("ids"),
-                   F.count(F.when((F.col("metric") == "rows") & F.col("late"), 1))
-                   .cast("bigint").alias("late_rows")))
-    for df, name in [(merged, "keys"), (counts, "counts")]:
-        (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy(HOUR_KEY).parquet(f"{table}/{name}"))
+        old = (spark.read.parquet(keys_path).join(F.broadcast(hours), HOUR_KEY, "left_semi")
+               .select("feed", "hour", "metric", "key", "late"))
+        # keep keys not seen yet, and keys that turn late (read_hourly_counts takes the max)
+        seen = (old.groupBy("feed", "hour", "metric", "key")
+                .agg(F.max("late").alias("_was_late")))
+        new = (new.join(seen, ["feed", "hour", "metric", "key"], "left")
+               .filter(F.col("_was_late").isNull() | (F.col("late") & ~F.col("_was_late")))
+               .drop("_was_late"))
+    write_attempt(new, target, partition_by=HOUR_KEY)
 
 
 def start_hourly_counts(rows: DataFrame, table: str, checkpoint: str,
@@ -81,7 +76,16 @@ def start_hourly_counts(rows: DataFrame, table: str, checkpoint: str,
 
 
 def read_hourly_counts(spark: SparkSession, table: str) -> DataFrame:
-    return spark.read.parquet(f"{table}/counts").select(*COUNT_COLUMNS)
+    """Exact per-hour counts from the key table (copies of a key count once)."""
+    keys = (spark.read.parquet(f"{table}/keys")
+            .groupBy("feed", "hour", "metric", "key").agg(F.max("late").alias("late")))
+    return (keys.groupBy("feed", "hour")
+            .agg(F.count(F.when(F.col("metric") == "rows", 1)).cast("bigint").alias("rows"),
+                 F.count(F.when(F.col("metric") == "frames", 1)).cast("bigint").alias("frames"),
+                 F.count(F.when(F.col("metric") == "ids", 1)).cast("bigint").alias("ids"),
+                 F.count(F.when((F.col("metric") == "rows") & F.col("late"), 1))
+                 .cast("bigint").alias("late_rows"))
+            .select(*COUNT_COLUMNS))
 
 
 #: Relative standard deviation of the distinct-count sketches.
@@ -99,9 +103,23 @@ def hourly_distinct_approx(rows: DataFrame, rsd: float = SKETCH_RSD) -> DataFram
 
 def start_hourly_distinct(rows: DataFrame, table: str, checkpoint: str,
                           available_now: bool = True):
-    """Keep the approximate per-hour table current (complete output, rewritten per batch)."""
+    """Keep the approximate per-hour table current.
+
+    Every micro-batch appends a complete snapshot under its batch id; read
+    the table with :func:`read_hourly_distinct`, which takes the newest.
+    """
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(table)
+        target = f"{table}/batch_id={batch_id:012d}"
+        if not committed(batch.sparkSession, target):
+            write_attempt(batch, target)
     writer = (hourly_distinct_approx(rows).writeStream.outputMode("complete")
               .foreachBatch(write).option("checkpointLocation", checkpoint))
     return (writer.trigger(availableNow=True) if available_now else writer).start()
+
+
+def read_hourly_distinct(spark: SparkSession, table: str) -> DataFrame:
+    """The newest snapshot of the approximate per-hour table."""
+    snaps = spark.read.parquet(table)
+    newest = F.max_by(F.struct("cameras_approx", "cubes_approx"), "batch_id")
+    return (snaps.groupBy("hour").agg(newest.alias("_s"))
+            .select("hour", "_s.cameras_approx", "_s.cubes_approx"))
