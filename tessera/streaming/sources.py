@@ -30,7 +30,7 @@ FEEDS = ["request", "arrival"]
 
 #: Frame time of the end-of-input marker: far beyond any real frame, it moves
 #: every watermark past every open frame so a bounded run closes them all.
-END_OF_INPUT = dt.datetime(2999, 12, 31, 0, 0, 0)
+END_OF_INPUT = dt.datetime(2200, 1, 1, 0, 0, 0)
 
 
 def stream_requests(spark: SparkSession, location: str,
