@@ -105,3 +105,32 @@ def test_deadline_stream_equals_batch(spark, tmp_path, data_root, slices):
     kept_arr = kept.filter("feed = 'arrival'").select("seq", "ts", "cam_id", "arrived_at")
     batch = outcomes(kept_req, kept_arr, ttl_minutes=None)
     assert sorted(map(tuple, streamed.collect())) == sorted(map(tuple, batch.collect()))
+
+
+def test_text_ingest_stream_reads_raw_files(spark, tmp_path, data_root):
+    import pyarrow.parquet as pq
+    from tessera.plans import text as batch_text
+    from tessera.streaming import text as S
+    folder = os.path.join(data_root, "sf0.001")
+    for table, sub in [("request_lines", "requests"), ("arrival_lines", "arrivals")]:
+        data = pq.read_table(os.path.join(folder, f"{table}.parquet")).to_pandas()
+        for path, lines in data.groupby("path"):
+            dest = tmp_path / sub / path
+            dest.parent.mkdir(parents=True, exist_ok=True)
+            dest.write_bytes(("\n".join(lines.sort_values("line_no").line) + "\n").encode())
+            landed = lines.landed_at.iloc[0].timestamp()
+            os.utime(dest, (landed, landed))
+    work = str(tmp_path / "work")
+    S.run_text_ingest(spark, str(tmp_path / "requests"), str(tmp_path / "arrivals"), work,
+                      source="text", max_files_per_trigger=7)
+    got = S.read_typed_lines(spark, work)
+    cols = ["line_no", "ts", "cube_id", "cameras", "cam_id"]
+    from pyspark.sql import functions as F
+    no_str, no_list = F.lit(None).cast("string"), F.lit(None).cast("array<string>")
+    want = (batch_text.parse_request_lines(spark, folder)
+            .select("line_no", "ts", "cube_id", "cameras", no_str.alias("cam_id"))
+            .unionByName(batch_text.parse_arrival_lines(spark, folder)
+                         .select("line_no", "ts", no_str.alias("cube_id"),
+                                 no_list.alias("cameras"), "cam_id")))
+    assert sorted(map(repr, got.select(*cols).collect())) == \
+        sorted(map(repr, want.select(*cols).collect()))
