@@ -9,6 +9,7 @@ from tessera.operators.completion import completion_join, current_requests
 from tessera.operators.completion import arrival_presence, request_status
 
 T0 = dt.datetime(2024, 5, 6, 0, 0, 0)
+# made-up camera ids, including case and space variants and an empty id
 CAMS = ["a", "b", "c", "A", " a", ""]
 
 request_rows = st.tuples(st.integers(0, 2), st.sampled_from(["x", "y", "z"]),
