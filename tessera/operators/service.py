@@ -158,21 +158,34 @@ SENSITIVITY_TTLS = [1, 5, 25, 60, None]
 
 def deadline_sensitivity(requests: DataFrame, arrivals: DataFrame,
                          ttls: list[int | None] = SENSITIVITY_TTLS) -> DataFrame:
-    """Current requests, completions and misses under several deadlines."""
-    parts = []
-    for ttl in ttls:
-        status = request_status(current_requests(within_deadline(requests, ttl)),
-                                arrival_presence(within_deadline(arrivals, ttl)))
-        parts.append(status.agg(
-            F.count(F.lit(1)).cast("bigint").alias("requests"),
-            F.count(F.when(F.col("status") == "completed", 1)).cast("bigint").alias("completed"),
-            F.count(F.when(F.col("status") == "waiting", 1)).cast("bigint").alias("unmatched"))
-            .select(F.lit(ttl).cast("int").alias("ttl_minutes"), "requests", "completed",
-                    "unmatched"))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    """Current requests, completions and misses under several deadlines, in one pass.
+
+    Each row is tagged with every deadline it was delivered within (all of
+    them for no deadline) and the deadline joins the frame time in one key,
+    so one scan and one set of shuffles evaluate all deadlines together.
+    """
+    codes = [-1 if t is None else int(t) for t in ttls]
+
+    def tagged(feed: DataFrame) -> DataFrame:
+        delay = F.unix_micros("arrived_at") - F.unix_micros("ts")
+        met = F.filter(F.array(*[F.lit(c) for c in codes]),
+                       lambda c: (c == -1) | (delay < c.cast("bigint") * F.lit(60_000_000)))
+        return (feed.withColumn("_ttl", F.explode(met))
+                .withColumn("ts", F.struct(F.col("_ttl").alias("ttl"), F.col("ts").alias("at")))
+                .drop("_ttl"))
+
+    status = request_status(current_requests(tagged(requests)),
+                            arrival_presence(tagged(arrivals)))
+    counts = (status.groupBy(F.col("ts.ttl").alias("_code"))
+              .agg(F.count(F.lit(1)).alias("requests"),
+                   F.count(F.when(F.col("status") == "completed", 1)).alias("completed"),
+                   F.count(F.when(F.col("status") == "waiting", 1)).alias("unmatched")))
+    spark = requests.sparkSession
+    deadlines = spark.createDataFrame([(c,) for c in codes], "_code int")
+    return (deadlines.join(F.broadcast(counts), "_code", "left")
+            .select(F.when(F.col("_code") >= 0, F.col("_code")).cast("int").alias("ttl_minutes"),
+                    *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c)
+                      for c in ("requests", "completed", "unmatched")]))
 
 
 def camera_fanout(requests: DataFrame) -> DataFrame:
