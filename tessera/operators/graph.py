@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tessera.operators.completion import current_requests, requirements
+from tessera.session import checkpoint_root
 
 #: A camera needed by more than this many distinct cubes is a hub and links nothing.
 DEFAULT_HUB = 100
@@ -25,47 +26,54 @@ def cube_links(requests: DataFrame, hub: int = DEFAULT_HUB) -> tuple[DataFrame,
     useful = need.join(hubs, "cam_id", "left_anti")
     anchors = useful.groupBy("ts", "cam_id").agg(F.min("cube_id").alias("anchor"))
     edges = (useful.join(anchors, ["ts", "cam_id"])
-             .filter(F.col("cube_id") != F.col("anchor"))
-             .select(F.col("cube_id").alias("src"), F.col("anchor").alias("dst")).distinct())
-    both = edges.unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-    cubes = requests.select("cube_id").distinct()
-    return cubes, both.distinct()
+             .select(F.col("cube_id").alias("a"), F.col("anchor").alias("b")))
+    return requests.select("cube_id").distinct(), edges
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 100) -> DataFrame:
-    """Smallest reachable node per node: min-label propagation with pointer jumping.
+def _fingerprint(edges: DataFrame) -> tuple:
+    """Row count and order-free hash sums of an edge table (one row reaches the driver)."""
+    return tuple(edges.agg(
+        F.count(F.lit(1)), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)")),
+        F.sum(F.hash("b", "a").cast("bigint"))).first())
 
-    Each round takes the smallest label among a node and its neighbours, then
-    replaces every label by its own label (pointer jumping), which halves
-    distances and ends in a few rounds on real graphs.  Labels are
-    checkpointed every round so lineage stays short; the loop stops when no
-    label changes (a one-number action per round).
+
+def component_roots(edges: DataFrame) -> DataFrame:
+    """(node, root) for every node of the undirected ``edges`` (columns ``a`` and ``b``).
+
+    ``root`` is the smallest node of the component.  Each round first links
+    the larger neighbours of every node to its smallest neighbour, then the
+    smaller ones, which keeps connectivity and never adds edges.  It runs
+    until the edge table stops changing, a logarithmic number of rounds, with
+    no cap.  Every round is checkpointed, so a lost executor costs one round.
     """
-    labels = nodes.select(F.col("cube_id").alias("node"), F.col("cube_id").alias("label"))
-    labels = labels.checkpoint(eager=True)
-    for _ in range(max_rounds):
-        spread = (edges.join(labels, edges.dst == labels.node)
-                  .select(F.col("src").alias("node"), "label")
-                  .unionByName(labels)
-                  .groupBy("node").agg(F.min("label").alias("label")))
-        jumped = (spread.alias("a")
-                  .join(spread.alias("b"), F.col("a.label") == F.col("b.node"), "left")
-                  .select(F.col("a.node").alias("node"),
-                          F.least(F.col("a.label"), F.coalesce(F.col("b.label"), F.col("a.label")))
-                          .alias("label")))
-        jumped = jumped.checkpoint(eager=True)
-        changed = (jumped.join(labels.withColumnRenamed("label", "old"), "node")
-                   .filter(F.col("label") != F.col("old")).limit(1).count())
-        labels = jumped
-        if changed == 0:
+    checkpoint_root(edges.sparkSession)
+    links = (edges.filter(F.col("a") != F.col("b"))
+             .select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
+             .distinct().checkpoint(eager=True))
+    before = _fingerprint(links)
+    while before[0]:
+        both = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
+        low = both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("low"))
+        larger = (both.join(low, "a").filter(F.col("b") > F.col("a"))
+                  .select(F.col("b").alias("a"), F.col("low").alias("b")).distinct())
+        least = larger.groupBy("a").agg(F.min("b").alias("low"))
+        smaller = larger.join(least, "a")
+        links = (smaller.select(F.explode(F.array("a", "b")).alias("a"), F.col("low").alias("b"))
+                 .filter(F.col("a") != F.col("b")).distinct().checkpoint(eager=True))
+        after = _fingerprint(links)
+        if after == before:
             break
-    return labels
+        before = after
+    roots = links.select(F.col("b").alias("node")).distinct()
+    return (links.select(F.col("a").alias("node"), F.col("b").alias("root"))
+            .unionByName(roots.select("node", F.col("node").alias("root"))))
 
 
 def rig_components(requests: DataFrame, hub: int = DEFAULT_HUB) -> DataFrame:
     """cube_id, component (smallest cube id in its rig), size (cubes in the rig)."""
     cubes, edges = cube_links(requests, hub)
-    labels = connected_components(cubes, edges)
-    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).cast("bigint").alias("size"))
-    return (labels.join(sizes, "label")
-            .select(F.col("node").alias("cube_id"), F.col("label").alias("component"), "size"))
+    roots = component_roots(edges).withColumnRenamed("node", "cube_id")
+    labels = (cubes.join(roots, "cube_id", "left")
+              .select("cube_id", F.coalesce("root", "cube_id").alias("component")))
+    sizes = labels.groupBy("component").agg(F.count(F.lit(1)).cast("bigint").alias("size"))
+    return labels.join(sizes, "component").select("cube_id", "component", "size")
