@@ -5,14 +5,26 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tessera.llm.exact_search import top_products
+from tessera.llm.language import fit_languages, identify_languages
 from tessera.llm.mixing import mix_sources
 from tessera.llm.near_copies import near_copies
+from tessera.llm.near_search import nearest_vectors
 from tessera.llm.packing import pack_documents
 from tessera.llm.repeats import remove_repeats
 from tessera.llm.toxicity import fit_toxicity, score_toxicity
+from tessera.llm.urls import judge_urls
 
 #: Score from which a document counts as toxic.
 TOXIC = 0.3
+#: Host, start of the path, and what the rule says about URLs that fit.
+URL_RULES = [
+    ("org", "/", "allow"),
+    ("example.org", "/es/", "block"),
+    ("example.org", "/en/1", "block"),
+    ("com", "/fr/", "allow"),
+    ("com", "/de/", "block"),
+]
 
 
 def read(spark: SparkSession, folder: str, table: str) -> DataFrame:
@@ -61,3 +73,31 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
 def packed_bins(spark: SparkSession, folder: str) -> DataFrame:
     """All documents packed into training sequences."""
     return pack_documents(read(spark, folder, "documents"))
+
+
+def top_integer_products(spark: SparkSession, folder: str) -> DataFrame:
+    """The 5 best matches of every 50th vector by inner product of components in 256ths."""
+    parts = F.transform("embedding", lambda x: F.floor(x.cast("double") * 256))
+    usable = F.forall("embedding", lambda x: F.coalesce(F.abs(x) < float("inf"), F.lit(False)))
+    vectors = read(spark, folder, "embeddings").filter(usable).select(F.col("vec_id").alias("id"), parts.alias("vector"))
+    found = top_products(vectors, vectors.filter("id % 50 = 0"), 5)
+    return found.select("query_id", "rank", F.col("id").alias("vec_id"), "score")
+
+
+def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 nearest embeddings found for every 20th one."""
+    vectors = read(spark, folder, "embeddings").select(F.col("vec_id").alias("id"), F.col("embedding").alias("vector"))
+    found = nearest_vectors(vectors, vectors.filter("id % 20 = 0"), 20)
+    return found.select("query_id", "rank", F.col("id").alias("vec_id"), "score")
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Language of every document, learnt without the held-out fold."""
+    docs = read(spark, folder, "documents")
+    known = identify_languages(docs, fit_languages(docs.filter(_fold(5) != 0)))
+    return known.select("doc_id", (_fold(5) == 0).alias("held_out"), "language.lang_pred", "language.score")
+
+
+def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Verdict on every page's URL by rules, and by learnt path templates where none fits."""
+    return judge_urls(read(spark, folder, "pages"), URL_RULES)
