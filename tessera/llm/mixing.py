@@ -28,7 +28,7 @@ WORD = r"[^\x20\x09-\x0D]+"
 BLOCK_WORDS = 256
 MIN_SLOTS = 1 << 14
 #: Documents per hash range of the running totals.
-RANGE_DOCS = 20_000
+RANGE_DOCS = 2_000
 #: Points of the schedule that one row expands to.
 CELL = 1 << 14
 
@@ -165,7 +165,8 @@ def mix_sources(docs: DataFrame, weights: list[float] = (1, 2, 3), most: int = 3
              .withColumn("point", F.explode(F.sequence(F.col("low"), F.col("high") - 1, F.lit(CELL))))
              .select(*_SOURCE, "low", "high", "point").repartition("point"))
     ranked = cells.mapInPandas(_schedule(bits), "missing boolean, name string, slot bigint, rank bigint")
-    pieces = (ranked.join(cut, [*_SOURCE, "rank"])
+    # both sides grow with the corpus, but Spark takes the schedule for as small as its cells
+    pieces = (ranked.hint("merge").join(cut, [*_SOURCE, "rank"])
               .select("slot", "doc_id", "epoch", "first_word", "words"))
     documents = sized.join(sources, _SOURCE).select("doc_id", "size", "source_size", "target")
     return documents, pieces

@@ -22,7 +22,7 @@ _JOIN = np.uint64(0xD1342543DE82EF95)
 
 
 def slices(batches: Iterator[pa.RecordBatch], column: str,
-           limit: int = 4 << 20) -> Iterator[pa.RecordBatch]:
+           limit: int = 1 << 20) -> Iterator[pa.RecordBatch]:
     """Cut batches so that each holds about ``limit`` bytes of ``column`` (or one row)."""
     for batch in batches:
         ends = np.cumsum(lengths(batch.column(column)))
