@@ -158,7 +158,8 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
              .withColumn("half", F.pmod(F.xxhash64("doc_id"), F.lit(2)).cast("int")))
     texts = docs.filter("text is not null").select("doc_id", "text")
     kind = F.coalesce(1 + 2 * F.col("toxic") + F.col("half"), F.lit(0)).cast("int")
-    counted = (texts.join(known, "doc_id", "left").select(kind.alias("kind"), "text")
+    # labels grow with the corpus, so they are never broadcast, however few they are now
+    counted = (texts.join(known.hint("merge"), "doc_id", "left").select(kind.alias("kind"), "text")
                .mapInArrow(_count, "kind int, gram int, n bigint")
                .groupBy("kind", "gram").agg(F.sum("n").alias("n")).toPandas())
     counts = np.zeros((5, GRAMS))
