@@ -48,7 +48,7 @@ def _trigrams(column) -> tuple[np.ndarray, np.ndarray]:
 def fit_machine(x: np.ndarray, y: np.ndarray, cost: float = 10.0, rounds: int = 30) -> np.ndarray:
     """Weights of a linear support vector machine (squared hinge loss) by dual coordinate descent."""
     rng, w, alpha = np.random.default_rng(0), np.zeros(x.shape[1]), np.zeros(len(x))
-    norm = (x * x).sum(axis=1) + 0.5 / cost
+    norm = np.einsum("ij,ij->i", x, x) + 0.5 / cost
     for _ in range(rounds):
         for i in rng.permutation(len(x)):
             slope = y[i] * (x[i] @ w) - 1 + alpha[i] * 0.5 / cost
@@ -119,8 +119,8 @@ def fit_languages(docs: DataFrame) -> LanguageModel | None:
     drawn = F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < share * 1_000_000
     rows = known.filter(drawn).mapInArrow(_shares, "lang string, shares binary").toPandas()
     rows = rows.sort_values(["lang", "shares"])
-    x = np.frombuffer(b"".join(rows["shares"]), np.float32).reshape(-1, FEATURES).astype(np.float64)
-    return LanguageModel(x * _SCALE, rows["lang"].to_numpy())
+    langs, shares = rows["lang"].to_numpy(), b"".join(rows.pop("shares"))
+    return LanguageModel(np.frombuffer(shares, np.float32).reshape(-1, FEATURES) * np.float32(_SCALE), langs)
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel | None) -> DataFrame:
