@@ -100,12 +100,12 @@ def completion_probability(requests: DataFrame, arrivals: DataFrame,
                          vector_to_array("probability")[1].cast("double").alias("p"))
 
 
-def delay_profile(arrivals: DataFrame, min_rows: int = 30) -> DataFrame:
+def delay_profile(arrivals: DataFrame, prior_rows: int = 30) -> DataFrame:
     """Per camera and hour of day: expected delivery-delay distribution and deadlines.
 
-    Delay is ``arrived_at - ts`` in seconds over first deliveries.  Hours
-    with fewer than ``min_rows`` deliveries borrow the camera's all-day
-    profile.  ``deadline_s`` (p99 plus the p50-p90 spread) is a per-camera
+    Delay is ``arrived_at - ts`` in seconds over first deliveries.  An
+    hour's percentiles are blended with the camera's all-day ones, which weigh
+    as much as ``prior_rows`` deliveries.  ``deadline_s`` (p99 plus the p50-p90 spread) is a per-camera
     retention suggestion; ``alert_s`` flags deliveries slower than any
     plausible tail (p99 plus three spreads).
     """
@@ -120,7 +120,8 @@ def delay_profile(arrivals: DataFrame, min_rows: int = 30) -> DataFrame:
     daily = (first.groupBy("cam_id")
              .agg(F.percentile_approx("delay", pcts, 10_000).alias("_d")))
     joined = hourly.join(daily, "cam_id")
-    q = F.when(F.col("rows") >= min_rows, F.col("_q")).otherwise(F.col("_d"))
+    q = F.zip_with("_q", "_d", lambda own, day: (own * F.col("rows") + day * prior_rows)
+                   / (F.col("rows") + prior_rows))
     out = joined.select("cam_id", "hour_of_day", F.col("rows").cast("bigint"),
                         q[0].alias("p50"), q[1].alias("p90"), q[2].alias("p99"))
     spread = F.greatest(F.col("p90") - F.col("p50"), F.lit(0.0))

@@ -1,13 +1,9 @@
-"""Sketch, graph, model and emulation queries over the typed feeds."""
+"""Sketch, graph and model queries over the typed feeds."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from tessera.operators import completion as C
-from tessera.operators.audit import both_feeds
-from tessera.operators.countdown import countdown_releases
 from tessera.operators.graph import rig_components as rigs
 from tessera.operators.models import completion_probability, delay_profile
 from tessera.operators.sketches import delay_quantiles, heavy_hitters
@@ -37,19 +33,3 @@ def completion_probability_model(spark: SparkSession, folder: str) -> DataFrame:
 def arrival_delay_model(spark: SparkSession, folder: str) -> DataFrame:
     """Per camera and hour of day: delay percentiles, suggested deadline and alert level."""
     return delay_profile(read_arrivals(spark, folder))
-
-
-def countdown_emulation(spark: SparkSession, folder: str) -> DataFrame:
-    """Releases of the order-dependent countdown rule, flagged by whether set containment agrees.
-
-    ``contained`` is true when the completion join (no expiry) also completes
-    that request version; false rows are releases the countdown gets wrong.
-    """
-    requests, arrivals = read_requests(spark, folder), read_arrivals(spark, folder)
-    tagged = both_feeds(requests, arrivals)
-    released = countdown_releases(tagged)
-    proper = (C.completion_join(requests, arrivals)
-              .select("ts", "cube_id", F.col("seq").alias("request_seq"),
-                      F.lit(True).alias("contained")))
-    return (released.join(proper, ["ts", "cube_id", "request_seq"], "left")
-            .withColumn("contained", F.coalesce("contained", F.lit(False))))

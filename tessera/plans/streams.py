@@ -1,4 +1,4 @@
-"""Streaming queries over the typed feeds, fed by replaying the tables as landed files."""
+"""Streaming jobs over the typed feeds of a folder, each run until its input is used up."""
 
 from __future__ import annotations
 
@@ -6,20 +6,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.session import scratch_dir
-from tessera.streaming import jobs
+from tessera.sources.feeds import read_arrivals, read_requests
+from tessera.streaming import jobs, monitor
+from tessera.streaming.release import RELEASE_SCHEMA
+from tessera.streaming.sources import run_bounded, stream_arrivals, stream_requests, tag_feeds
 
-from _checks.streaming.replay import replay_all
 
-OUTCOME_COLUMNS = ["kind", "ts", "cube_id", "cam_id", "remaining"]
-#: Seq ranges the tables are replayed in (one micro-batch each).
-REPLAY_SLICES = 2
+def feed_locations(folder: str) -> tuple[str, str]:
+    """Where the request and the arrival feed land; each may be a file or a folder of files."""
+    return f"{folder}/frame_requests.parquet*", f"{folder}/tile_arrivals.parquet*"
 
 
 def _deadline_outcomes(spark: SparkSession, folder: str) -> DataFrame:
-    req_dir, arr_dir = replay_all(spark, folder, slices=REPLAY_SLICES, name="replay-deadline")
+    req_dir, arr_dir = feed_locations(folder)
     work = scratch_dir(spark, "deadline-job")
-    jobs.run_deadline_job(spark, req_dir, arr_dir, work, end_of_input=True,
-                          max_files_per_trigger=1)
+    jobs.run_deadline_job(spark, req_dir, arr_dir, work, end_of_input=True)
     return jobs.read_outcomes(spark, work)
 
 
@@ -45,21 +46,30 @@ def stream_unmatched_alerts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stream_early_release_job(spark: SparkSession, folder: str) -> DataFrame:
-    req_dir, arr_dir = replay_all(spark, folder, slices=REPLAY_SLICES, name="replay-release")
+    req_dir, arr_dir = feed_locations(folder)
     work = scratch_dir(spark, "release-job")
-    sink = jobs.run_early_release_job(spark, req_dir, arr_dir, work, max_files_per_trigger=1)
-    from tessera.streaming.release import RELEASE_SCHEMA
+    sink = jobs.run_early_release_job(spark, req_dir, arr_dir, work)
     return jobs.latest_releases(spark.read.schema(RELEASE_SCHEMA).parquet(sink))
 
 
-def stream_restart_resume(spark: SparkSession, folder: str, slices: int = 4) -> DataFrame:
-    """Land the feeds slice by slice and restart the deadline job after each one."""
-    from _checks.streaming.replay import replay_feeds, stage_slice
-    root, req, arr, parts = replay_feeds(spark, folder, slices, name="replay-restart")
-    work = scratch_dir(spark, "restart-job")
-    for i, part in enumerate(parts):
-        req_dir, arr_dir = stage_slice(spark, root, req, arr, part)
-        jobs.run_deadline_job(spark, req_dir, arr_dir, work, end_of_input=(i == len(parts) - 1))
+def seq_ranges(requests: DataFrame, arrivals: DataFrame, parts: int) -> list:
+    """Conditions that cut both feeds into ``parts`` ranges of delivery order."""
+    low, high = (requests.select("seq").union(arrivals.select("seq"))
+                 .agg(F.min("seq"), F.max("seq")).first())
+    width = ((high or 0) - (low or 0)) // parts + 1
+    starts = [(low or 0) + i * width for i in range(parts)]
+    return [(F.col("seq") >= a) & (F.col("seq") < a + width) for a in starts]
+
+
+def stream_restart_resume(spark: SparkSession, folder: str, parts: int = 3) -> DataFrame:
+    """Outcomes of the deadline job when it is stopped and started again as the feeds land."""
+    req, arr = read_requests(spark, folder), read_arrivals(spark, folder)
+    landing, work = scratch_dir(spark, "landing"), scratch_dir(spark, "restart-job")
+    for i, landed in enumerate(seq_ranges(req, arr, parts)):
+        req.filter(landed).write.mode("append").parquet(f"{landing}/requests")
+        arr.filter(landed).write.mode("append").parquet(f"{landing}/arrivals")
+        jobs.run_deadline_job(spark, f"{landing}/requests", f"{landing}/arrivals", work,
+                              end_of_input=i == parts - 1)
     out = jobs.read_outcomes(spark, work)
     return (out.filter(F.col("kind") != "empty")
             .select("kind", "ts", "cube_id", "cam_id",
@@ -68,37 +78,31 @@ def stream_restart_resume(spark: SparkSession, folder: str, slices: int = 4) ->
 
 
 def stream_camera_matches(spark: SparkSession, folder: str) -> DataFrame:
-    req_dir, arr_dir = replay_all(spark, folder, slices=REPLAY_SLICES, name="replay-matches")
+    req_dir, arr_dir = feed_locations(folder)
     work = scratch_dir(spark, "match-job")
-    sink = jobs.run_camera_match_job(spark, req_dir, arr_dir, work, end_of_input=True,
-                                     max_files_per_trigger=1)
+    sink = jobs.run_camera_match_job(spark, req_dir, arr_dir, work, end_of_input=True)
     return spark.read.parquet(sink).select("ts", "cube_id", "request_seq", "cam_id", "first_seq")
 
 
 def stream_arrival_dedup(spark: SparkSession, folder: str) -> DataFrame:
-    _, arr_dir = replay_all(spark, folder, slices=REPLAY_SLICES, name="replay-dedup")
+    _, arr_dir = feed_locations(folder)
     work = scratch_dir(spark, "dedup-job")
-    sink = jobs.run_arrival_dedup_job(spark, arr_dir, work, end_of_input=True,
-                                      max_files_per_trigger=1)
+    sink = jobs.run_arrival_dedup_job(spark, arr_dir, work, end_of_input=True)
     return spark.read.parquet(sink).select("ts", "cam_id", "seq", "arrived_at")
 
 
 def stream_hourly_feed_counts(spark: SparkSession, folder: str) -> DataFrame:
-    from tessera.streaming import monitor
-    from tessera.streaming.sources import run_bounded, stream_arrivals, stream_requests, tag_feeds
-    req_dir, arr_dir = replay_all(spark, folder, slices=REPLAY_SLICES, name="replay-hourly")
+    req_dir, arr_dir = feed_locations(folder)
     work = scratch_dir(spark, "hourly-counts")
-    rows = tag_feeds(stream_requests(spark, req_dir, 1), stream_arrivals(spark, arr_dir, 1))
+    rows = tag_feeds(stream_requests(spark, req_dir), stream_arrivals(spark, arr_dir))
     run_bounded(monitor.start_hourly_counts(rows, f"{work}/table", f"{work}/_checkpoints/hourly"))
     return monitor.read_hourly_counts(spark, f"{work}/table")
 
 
 def stream_distinct_cameras_approx(spark: SparkSession, folder: str) -> DataFrame:
-    from tessera.streaming import monitor
-    from tessera.streaming.sources import run_bounded, stream_arrivals, stream_requests, tag_feeds
-    req_dir, arr_dir = replay_all(spark, folder, slices=REPLAY_SLICES, name="replay-distinct")
+    req_dir, arr_dir = feed_locations(folder)
     work = scratch_dir(spark, "hourly-distinct")
-    rows = tag_feeds(stream_requests(spark, req_dir, 1), stream_arrivals(spark, arr_dir, 1))
+    rows = tag_feeds(stream_requests(spark, req_dir), stream_arrivals(spark, arr_dir))
     run_bounded(monitor.start_hourly_distinct(rows, f"{work}/table",
                                               f"{work}/_checkpoints/distinct"))
     return monitor.read_hourly_distinct(spark, f"{work}/table")

@@ -1,10 +1,10 @@
-"""Durable-table queries fed by splitting the typed feeds into seq batches."""
+"""Durable tables kept current from the typed feeds of a folder."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
+from tessera.plans.streams import seq_ranges
 from tessera.session import scratch_dir
 from tessera.sources import tables
 from tessera.sources.feeds import read_arrivals, read_requests
@@ -21,11 +21,7 @@ def typed_feed_dedup_ingest(spark: SparkSession, folder: str) -> DataFrame:
 def request_status_upsert(spark: SparkSession, folder: str, batches: int = 3) -> DataFrame:
     table = scratch_dir(spark, "status-table")
     req, arr = read_requests(spark, folder), read_arrivals(spark, folder)
-    bounds = (req.select("seq").union(arr.select("seq"))
-              .agg(F.min("seq").alias("lo"), F.max("seq").alias("hi")).collect()[0])
-    width = (bounds.hi - bounds.lo) // batches + 1
-    cuts = [(bounds.lo + i * width, bounds.lo + (i + 1) * width) for i in range(batches)]
-    for a, b in cuts + cuts[:1]:  # the first batch is merged twice
-        in_range = (F.col("seq") >= a) & (F.col("seq") < b)
-        tables.merge_status(spark, table, req.filter(in_range), arr.filter(in_range))
+    ranges = seq_ranges(req, arr, batches)
+    for landed in ranges + ranges[:1]:  # the first batch is merged twice
+        tables.merge_status(spark, table, req.filter(landed), arr.filter(landed))
     return tables.read_status(spark, table)

@@ -10,7 +10,6 @@ folder first, so no job reads and appends the same files.
 
 from __future__ import annotations
 
-import time
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -89,26 +88,28 @@ def merge_status(spark: SparkSession, table: str, requests: DataFrame,
     """Upsert a batch of feed rows into the request status table at ``table``.
 
     The feed rows are appended once per seq to ``table/requests`` and
-    ``table/arrivals``.  The status of every request in the dates the batch
-    touches is recomputed from those tables and appended to ``table/status``
-    under a new, increasing version; :func:`read_status` keeps the newest
+    ``table/arrivals``.  The status of every request in the frames of the batch
+    is recomputed from those tables and appended to ``table/status`` under the
+    next version; :func:`read_status` keeps the newest
     version per (ts, cube_id).  Every step is idempotent and order-free, so
-    re-merging a batch or splitting the input differently gives the same
-    status.
+    re-merging a batch, also one that was stopped half-way, or splitting the
+    input differently gives the same status.
     """
-    version = time.time_ns()
+    frames = requests.select("ts").union(arrivals.select("ts")).distinct()
     req = append_new_rows(spark, requests.select(*REQUEST_SCHEMA.fieldNames()),
                           f"{table}/requests", REQUEST_SCHEMA)
     arr = append_new_rows(spark, arrivals.select(*ARRIVAL_SCHEMA.fieldNames()),
                           f"{table}/arrivals", ARRIVAL_SCHEMA)
     if not path_exists(spark, f"{table}/requests"):
         return
-    dates = F.broadcast(req.select(DATE).union(arr.select(DATE)).distinct())
+    version = 1
+    if path_exists(spark, f"{table}/status"):
+        version += spark.read.parquet(f"{table}/status").agg(F.max("version")).first()[0] or 0
     all_req = (spark.read.schema(_dated(REQUEST_SCHEMA)).parquet(f"{table}/requests")
-               .join(dates, DATE, "left_semi"))
+               .join(frames, "ts", "left_semi"))
     if path_exists(spark, f"{table}/arrivals"):
         all_arr = (spark.read.schema(_dated(ARRIVAL_SCHEMA)).parquet(f"{table}/arrivals")
-                   .join(dates, DATE, "left_semi"))
+                   .join(frames, "ts", "left_semi"))
     else:
         all_arr = arr
     status = request_status(current_requests(all_req.drop(DATE)),

@@ -28,9 +28,10 @@ FEED_ROW_SCHEMA = T.StructType([
 
 FEEDS = ["request", "arrival"]
 
-#: Frame time of the end-of-input marker: far beyond any real frame, it moves
-#: every watermark past every open frame so a bounded run closes them all.
-END_OF_INPUT = dt.datetime(2200, 1, 1, 0, 0, 0)
+#: Frame time of the end-of-input marker.  It moves every watermark past every
+#: open frame, so that a bounded run closes them all.  Marker rows are told from
+#: feed rows by their empty ``pos``, never by this time.
+END_OF_INPUT = dt.datetime(9999, 12, 30)
 
 
 def stream_requests(spark: SparkSession, location: str,

@@ -112,28 +112,39 @@ def test_completion_model_beats_cube_rate(spark, data_root):
     assert loss(model) <= 1.02 * loss(base)
 
 
-def test_countdown_emulation_reproduces_its_defects(spark):
+def test_delay_profile_covers_later_deliveries(spark, data_root):
+    """Percentiles learnt from the first days hold for about their share of the later ones."""
+    from pyspark.sql import functions as F
+    from tessera.operators.models import delay_profile
+    from tessera.sources.feeds import read_arrivals
+    rows = read_arrivals(spark, os.path.join(data_root, "sf0.1"))
+    profile = delay_profile(rows.filter("ts < '2024-05-11'"))
+    later = (rows.filter("ts >= '2024-05-11'").groupBy("ts", "cam_id")
+             .agg(F.min_by("arrived_at", "seq").alias("at"))
+             .withColumn("hour_of_day", F.hour("ts")).join(profile, ["cam_id", "hour_of_day"]))
+    delay = (F.unix_micros("at") - F.unix_micros("ts")) / 1e6
+    share = later.agg(*[F.avg((delay <= F.col(p)).cast("double")) for p in ("p50", "p90", "p99")]).first()
+    assert abs(share[0] - 0.5) < 0.05 and abs(share[1] - 0.9) < 0.05 and share[2] > 0.93
+
+
+def test_delay_profile_has_no_step_in_the_row_count(spark):
     import datetime as dt
-    from tessera.operators.countdown import countdown_releases
-    t = dt.datetime(2019, 4, 27, 12, 0, 0)
-    # made-up frames: E6 (repeated arrival releases x early) and E7 (credit given to x, not y)
-    rows = [("request", 1, t, "x", ["a", "b"], None), ("arrival", 2, t, None, None, "a"),
-            ("arrival", 3, t, None, None, "a"),
-            ("request", 11, t + dt.timedelta(seconds=1), "x", ["a", "b"], None),
-            ("arrival", 12, t + dt.timedelta(seconds=1), None, None, "a"),
-            ("request", 13, t + dt.timedelta(seconds=1), "y", ["a"], None)]
-    df = spark.createDataFrame(rows, "feed string, seq long, ts timestamp, cube_id string, "
-                                     "cameras array<string>, cam_id string")
-    got = sorted((r.ts.second, r.cube_id, r.released_at_seq) for r in countdown_releases(df).collect())
-    assert got == [(0, "x", 3), (1, "x", 13)]
-
-
-def test_delay_profile_shape(spark, data_root):
-    folder = os.path.join(data_root, "sf0.001")
-    out = Q.arrival_delay_model(spark, folder).toPandas()
-    assert len(out) > 0
-    assert (out.p50 <= out.p90).all() and (out.p90 <= out.p99).all()
-    assert (out.deadline_s >= out.p99).all() and (out.alert_s >= out.deadline_s).all()
-    emu = Q.countdown_emulation(spark, folder)
-    assert set(emu.columns) >= {"ts", "cube_id", "request_seq", "contained"}
-    emu.count()
+    from tessera.operators.models import delay_profile
+    start = dt.datetime(2024, 5, 6)
+
+    def p50(rows):
+        """One camera: ``rows`` slow deliveries in the first hour, many quick ones in the second."""
+        times = [(start + dt.timedelta(seconds=i), 60) for i in range(rows)]
+        times += [(start + dt.timedelta(hours=1, seconds=i), 1) for i in range(500)]
+        feed = [(i, t, "c", t + dt.timedelta(seconds=d)) for i, (t, d) in enumerate(times)]
+        out = delay_profile(spark.createDataFrame(feed, "seq long, ts timestamp, cam_id string, arrived_at timestamp"))
+        return out.filter("rows < 500").first().p50
+    assert 0 < p50(30) - p50(29) < 2
+
+
+def test_components_of_a_long_chain(spark):
+    from tessera.operators.graph import component_roots
+    order = [x for i in range(250) for x in (i, 499 - i)]
+    edges = spark.createDataFrame(list(zip(order, order[1:])), "a long, b long")
+    assert {(r.node, r.root) for r in component_roots(edges).collect()} == {(i, 0) for i in range(500)}
+    assert component_roots(edges.limit(0)).count() == 0

@@ -97,9 +97,8 @@ def test_deadline_stream_equals_batch(spark, tmp_path, data_root, slices):
                 .select("kind", "ts", "cube_id", "cam_id", "remaining"))
     # rows dropped by the stream are those the clock marked late; without late rows the
     # batch deadline join over the kept rows must give the same outcomes
-    from tessera.streaming.sources import END_OF_INPUT
     kept = (spark.read.parquet(f"{work}/marked/rows")
-            .filter(~F.col("late") & (F.col("ts") < F.lit(END_OF_INPUT))))
+            .filter(~F.col("late") & (F.col("pos") != "")))
     kept_req = kept.filter("feed = 'request'").select("seq", "ts", "cube_id", "cameras",
                                                       "arrived_at")
     kept_arr = kept.filter("feed = 'arrival'").select("seq", "ts", "cam_id", "arrived_at")

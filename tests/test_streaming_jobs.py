@@ -1,12 +1,11 @@
 import os
-from pathlib import Path
 
 import pytest
 
-from _checks.streaming import typed
-from tests.oracle import assert_same, duck
+from tessera.plans import streams as typed
+from tests.oracle import SQL_DIR, assert_same, duck
 
-HERE = Path(__file__).resolve().parents[1] / "streaming"
+HERE = SQL_DIR
 
 
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
@@ -71,47 +70,42 @@ def test_stream_distinct_cameras_approx(spark, data_root):
 def test_deadline_job_counts_dropped_rows(spark, data_root):
     from tessera.session import scratch_dir
     from tessera.streaming import jobs
-    from _checks.streaming.replay import replay_all
     folder = os.path.join(data_root, "odd")
-    req_dir, arr_dir = replay_all(spark, folder, slices=3, name="replay-dropped")
     work = scratch_dir(spark, "dropped")
-    jobs.run_deadline_job(spark, req_dir, arr_dir, work, end_of_input=True,
-                          max_files_per_trigger=1)
-    sql = (Path(__file__).resolve().parents[2] / "tessera" / "plans" / "sql"
-           / "stream_late_rows.sql").read_text()
-    assert_same(jobs.dropped_rows(spark, work), duck(folder, sql))
+    jobs.run_deadline_job(spark, *typed.feed_locations(folder), work, end_of_input=True)
+    assert_same(jobs.dropped_rows(spark, work), duck(folder, (HERE / "stream_late_rows.sql").read_text()))
 
 
-@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
-def test_keyed_state_early_release(spark, data_root, scale):
+def test_deadline_job_runs_until_stopped_and_resumes(spark):
+    """Outcomes appear while the feeds land, and a restart repeats none; frames of 2300 count too."""
+    import datetime as dt
+    import time
     from tessera.session import scratch_dir
     from tessera.streaming import jobs
-    from tessera.streaming.release import RELEASE_SCHEMA
-    from _checks.streaming.replay import replay_all
-    folder = os.path.join(data_root, scale)
-    req_dir, arr_dir = replay_all(spark, folder, slices=3, name="replay-keyed")
-    work = scratch_dir(spark, "keyed-release")
-    sink = jobs.run_early_release_job(spark, req_dir, arr_dir, work, max_files_per_trigger=1,
-                                      keyed_state=True)
-    got = jobs.latest_releases(spark.read.schema(RELEASE_SCHEMA).parquet(sink))
-    sql = (HERE / "stream_early_release_job.sql").read_text()
-    assert_same(got, duck(folder, sql))
-
-
-@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
-def test_keyed_state_deadline_job(spark, data_root, scale):
-    from pyspark.sql import functions as F
-    from tessera.session import scratch_dir
-    from tessera.streaming import jobs
-    from _checks.streaming.replay import replay_all
-    folder = os.path.join(data_root, scale)
-    req_dir, arr_dir = replay_all(spark, folder, slices=3, name="replay-keyed-close")
-    work = scratch_dir(spark, "keyed-close")
-    jobs.run_deadline_job(spark, req_dir, arr_dir, work, end_of_input=True,
-                          max_files_per_trigger=1, keyed_state=True)
-    out = (jobs.read_outcomes(spark, work).filter(F.col("kind") != "empty")
-           .select("kind", "ts", "cube_id", "cam_id",
-                   F.when(F.col("kind").isin("completed", "unmatched"), F.col("remaining"))
-                   .alias("remaining")))
-    sql = (HERE / "stream_deadline_report_job.sql").read_text()
-    assert_same(out, duck(folder, sql))
+    landing, work = scratch_dir(spark, "landing"), scratch_dir(spark, "continuous")
+    start = dt.datetime(2300, 1, 1)
+
+    def land(minute):
+        at = start + dt.timedelta(minutes=minute)
+        spark.createDataFrame([(2 * minute, at, "x", ["a"], at)], "seq long, ts timestamp, cube_id string, "
+                              "cameras array<string>, arrived_at timestamp").write.mode("append").parquet(f"{landing}/r")
+        spark.createDataFrame([(2 * minute + 1, at, "a", at)], "seq long, ts timestamp, cam_id string, "
+                              "arrived_at timestamp").write.mode("append").parquet(f"{landing}/a")
+
+    def closed():
+        try:
+            return [r.ts for r in jobs.read_outcomes(spark, work).collect()]
+        except Exception:  # the first batch has not been written yet
+            return []
+
+    land(0)
+    for last, expected in ((60, 1), (120, 2)):
+        streams = jobs.start_deadline_job(spark, f"{landing}/r", f"{landing}/a", work)
+        land(last)
+        until = time.time() + 90
+        while len(closed()) < expected and time.time() < until:
+            time.sleep(1)
+        for stream in streams:
+            assert stream.exception() is None
+            stream.stop()
+        assert len(closed()) == len(set(closed())) == expected

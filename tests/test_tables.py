@@ -1,12 +1,11 @@
 import os
-from pathlib import Path
 
 import pytest
 
-from _checks.sources import tables
-from tests.oracle import assert_same, duck
+from tessera.plans import tables
+from tests.oracle import SQL_DIR, assert_same, duck
 
-HERE = Path(__file__).resolve().parents[1] / "sources"
+HERE = SQL_DIR
 
 
 @pytest.mark.parametrize("name", ["typed_feed_dedup_ingest", "request_status_upsert"])
