@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tessera.functions.columns import (
-    DEFAULT_TTL_MINUTES, hour_of, in_time, whole_millis_between,
+    DEFAULT_TTL_MINUTES, deadline, hour_of, in_time, needed_cameras, whole_millis_between,
 )
 from tessera.operators.completion import (
     arrival_presence, current_requests, needed_pairs, request_status, requirements,
@@ -266,3 +266,70 @@ def late_reconciliation(requests: DataFrame, arrivals: DataFrame,
     return (both.select("ts", "cube_id", deadline_status.alias("deadline_status"),
                         "final_status", "final_seq")
             .filter(F.col("deadline_status") != F.col("final_status")))
+
+
+def camera_bottlenecks(requests: DataFrame, arrivals: DataFrame,
+                       ttl_minutes: int = DEFAULT_TTL_MINUTES) -> DataFrame:
+    """Per needed camera: requests it held up by arriving last, and those only it kept open.
+
+    ``held_up_us`` adds up how much later than the last other camera it came.
+    Cameras that tie as latest hold nothing up.
+    """
+    need = requirements(current_requests(within_deadline(requests, ttl_minutes)))
+    first = (within_deadline(arrivals, ttl_minutes).groupBy("ts", "cam_id")
+             .agg(F.unix_micros(F.min("arrived_at")).alias("at")))
+    pairs = need.select("ts", "cube_id", "cam_id").join(first, ["ts", "cam_id"], "left")
+    # one value per needed camera, so the array is as long as the request's own list
+    came = F.sort_array(F.collect_list(F.when(F.col("at").isNotNull(), F.struct("at", "cam_id"))), asc=False)
+    per_request = pairs.groupBy("ts", "cube_id").agg(
+        F.count(F.lit(1)).alias("n"), came.alias("came"),
+        F.max(F.when(F.col("at").isNull(), F.col("cam_id"))).alias("missing"))
+    late_by = F.col("came")[0]["at"] - F.col("came")[1]["at"]
+    held = (per_request.filter((F.size("came") == F.col("n")) & (F.col("n") > 1)).filter(late_by > 0)
+            .select(F.col("came")[0]["cam_id"].alias("cam_id"), late_by.alias("us")))
+    sole = per_request.filter(F.size("came") == F.col("n") - 1).select(F.col("missing").alias("cam_id"))
+    counts = {"needed": need, "held_up": held, "sole_missing": sole}
+    parts = [df.groupBy("cam_id").agg(
+        *[(F.count(F.lit(1)) if c == name else F.lit(0).cast("bigint")).alias(c) for c in counts],
+        (F.sum("us") if name == "held_up" else F.lit(0).cast("bigint")).alias("held_up_us"))
+        for name, df in counts.items()]
+    columns = ["needed", "held_up", "held_up_us", "sole_missing"]
+    return (parts[0].unionByName(parts[1]).unionByName(parts[2])
+            .groupBy("cam_id").agg(*[F.sum(c).alias(c) for c in columns]))
+
+
+def frame_state_load(requests: DataFrame, arrivals: DataFrame,
+                     ttl_minutes: int = DEFAULT_TTL_MINUTES) -> DataFrame:
+    """Frames, requests and camera entries that the deadline job holds at the end of each minute.
+
+    An entry is held from its first row until its frame closes.  Each entry
+    counts up in one minute and down in another, so the running sum goes over
+    one row per minute, not over the feeds.
+    """
+    req, arr = (within_deadline(feed, ttl_minutes) for feed in (requests, arrivals))
+    listed = req.select("ts", F.explode(needed_cameras("cameras")).alias("id"), "arrived_at")
+    entries = {
+        "frames": req.select("ts", "arrived_at").unionByName(arr.select("ts", "arrived_at")).withColumn("id", F.lit("")),
+        "requests": req.select("ts", F.col("cube_id").alias("id"), "arrived_at"),
+        "cameras": arr.select("ts", F.col("cam_id").alias("id"), "arrived_at").unionByName(listed),
+    }
+    minute, steps = 60_000_000, None
+    for name, rows in entries.items():
+        spans = rows.groupBy("ts", "id").agg(F.min("arrived_at").alias("start"))
+        begins = F.floor(F.unix_micros("start") / minute)
+        ends = F.ceil(F.unix_micros(deadline("ts", ttl_minutes)) / minute) - 1
+        step = spans.select(F.explode(F.array(
+            F.struct(begins.alias("minute"), F.lit(1).alias("step")),
+            F.struct(ends.alias("minute"), F.lit(-1).alias("step")))).alias("s"))
+        step = step.groupBy("s.minute").agg(*[
+            (F.sum("s.step") if c == name else F.lit(0).cast("bigint")).alias(c) for c in entries])
+        steps = step if steps is None else steps.unionByName(step)
+    running = Window.orderBy("minute").rowsBetween(Window.unboundedPreceding, 0)
+    seen = (req.select("arrived_at").union(arr.select("arrived_at"))
+            .select(F.floor(F.unix_micros("arrived_at") / minute).alias("minute")).distinct()
+            .select("minute", *[F.lit(0).cast("bigint").alias(c) for c in entries], F.lit(1).alias("seen")))
+    return (steps.withColumn("seen", F.lit(0)).unionByName(seen)
+            .groupBy("minute").agg(F.max("seen").alias("seen"), *[F.sum(c).alias(c) for c in entries])
+            .select("minute", "seen", *[F.sum(c).over(running).alias(c) for c in entries])
+            .filter("seen = 1")
+            .select(F.timestamp_micros(F.col("minute") * minute).alias("minute"), *entries))

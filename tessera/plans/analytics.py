@@ -116,3 +116,13 @@ def cube_capture_sessions(spark: SparkSession, folder: str) -> DataFrame:
 def late_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     """Requests whose outcome changes once late rows are admitted."""
     return S.late_reconciliation(*_feeds(spark, folder))
+
+
+def camera_bottlenecks(spark: SparkSession, folder: str) -> DataFrame:
+    """Which cameras hold requests up, or alone keep them from completing in time."""
+    return S.camera_bottlenecks(*_feeds(spark, folder))
+
+
+def frame_state_load(spark: SparkSession, folder: str) -> DataFrame:
+    """Entries that the deadline job holds minute by minute, to size its state store."""
+    return S.frame_state_load(*_feeds(spark, folder))

@@ -106,3 +106,19 @@ def stream_distinct_cameras_approx(spark: SparkSession, folder: str) -> DataFram
     run_bounded(monitor.start_hourly_distinct(rows, f"{work}/table",
                                               f"{work}/_checkpoints/distinct"))
     return monitor.read_hourly_distinct(spark, f"{work}/table")
+
+
+def stream_continuous_deadline_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Outcomes of frames that closed while the deadline job ran, with a minute of disorder allowed."""
+    work = scratch_dir(spark, "continuous-job")
+    streams = jobs.start_deadline_job(spark, *feed_locations(folder), work, max_delay=1)
+    try:
+        for stream in streams:
+            stream.processAllAvailable()
+    finally:
+        for stream in streams:
+            stream.stop()
+    return (jobs.read_outcomes(spark, work).filter(F.col("kind") != "empty")
+            .select("kind", "ts", "cube_id", "cam_id",
+                    F.when(F.col("kind").isin("completed", "unmatched"), F.col("remaining"))
+                    .alias("remaining")))

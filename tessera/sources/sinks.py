@@ -5,6 +5,7 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 
 def write_table(df: DataFrame, path: str) -> None:
@@ -49,3 +50,19 @@ def write_attempt(df: DataFrame, folder: str, partition_by: str | None = None) -
 def attempts(folder: str) -> str:
     """Glob of the attempt folders under every batch folder of ``folder``."""
     return f"{folder}/batch_id=*/attempt=*"
+
+
+def read_committed(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
+    """One completed attempt of every batch under ``folder``.
+
+    An attempt that was stopped while it committed has files but no
+    ``_SUCCESS`` marker; the retry wrote the same rows again.
+    """
+    jvm = spark.sparkContext._jvm
+    pattern = jvm.org.apache.hadoop.fs.Path(f"{attempts(folder)}/_SUCCESS")
+    fs = pattern.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    done = [found.getPath().getParent() for found in fs.globStatus(pattern) or []]
+    one_per_batch = {path.getParent().toString(): path.toString() for path in done}
+    if not one_per_batch:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(*one_per_batch.values())

@@ -29,6 +29,12 @@ def test_stream_early_release_job(spark, data_root, scale):
     assert_same(typed.stream_early_release_job(spark, folder), duck(folder, sql))
 
 
+def test_stream_continuous_deadline_job(spark, data_root):
+    folder = os.path.join(data_root, "odd")
+    sql = (HERE / "stream_continuous_deadline_job.sql").read_text()
+    assert_same(typed.stream_continuous_deadline_job(spark, folder), duck(folder, sql))
+
+
 def test_stream_restart_resume(spark, data_root):
     folder = os.path.join(data_root, "odd")
     sql = (HERE / "stream_deadline_report_job.sql").read_text()

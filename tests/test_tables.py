@@ -13,3 +13,30 @@ def test_tables(spark, data_root, name):
     folder = os.path.join(data_root, "odd")
     sql = (HERE / f"{name}.sql").read_text()
     assert_same(getattr(tables, name)(spark, folder), duck(folder, sql))
+
+
+def test_unfinished_attempts_are_not_read(spark):
+    from tessera.session import scratch_dir
+    from tessera.sources.sinks import read_committed, write_attempt
+    folder, rows = scratch_dir(spark, "attempts"), spark.range(5)
+    assert read_committed(spark, folder, rows.schema).count() == 0
+    rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(
+        f"{folder}/batch_id=0/attempt=stopped")
+    write_attempt(rows, f"{folder}/batch_id=0")
+    write_attempt(rows, f"{folder}/batch_id=1")
+    assert read_committed(spark, folder, rows.schema).count() == 10
+
+
+def test_status_merge_that_stopped_half_way(spark, data_root):
+    from tessera.session import scratch_dir
+    from tessera.sources import tables as T
+    from tessera.sources.feeds import ARRIVAL_SCHEMA, REQUEST_SCHEMA, read_arrivals, read_requests
+    folder = os.path.join(data_root, "sf0.001")
+    req, arr = read_requests(spark, folder), read_arrivals(spark, folder)
+    table, whole = scratch_dir(spark, "stopped"), scratch_dir(spark, "whole")
+    T.append_new_rows(spark, req.select(*REQUEST_SCHEMA.fieldNames()), f"{table}/requests", REQUEST_SCHEMA)
+    T.append_new_rows(spark, arr.select(*ARRIVAL_SCHEMA.fieldNames()), f"{table}/arrivals", ARRIVAL_SCHEMA)
+    for target in (table, whole):
+        T.merge_status(spark, target, req, arr)
+    got, want = (sorted(map(repr, T.read_status(spark, t).collect())) for t in (table, whole))
+    assert got == want and got
