@@ -64,12 +64,15 @@ def current_requests(requests: DataFrame, with_versions: bool = False) -> DataFr
     return out.select(*cols)
 
 
-def requirements(current: DataFrame) -> DataFrame:
-    """One row per current request and needed camera: ts, cube_id, seq, cam_id, required."""
+def requirements(current: DataFrame, *more: str) -> DataFrame:
+    """One row per current request and needed camera: ts, cube_id, seq, cam_id, required.
+
+    ``more`` names further columns of ``current`` to carry along.
+    """
     needed = needed_cameras("cameras")
     return (current
-            .select("ts", "cube_id", "seq", needed.alias("_needed"))
-            .select("ts", "cube_id", "seq",
+            .select("ts", "cube_id", "seq", *more, needed.alias("_needed"))
+            .select("ts", "cube_id", "seq", *more,
                     F.explode("_needed").alias("cam_id"),
                     F.size("_needed").cast("bigint").alias("required")))
 

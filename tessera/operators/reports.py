@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tessera.functions.columns import DEFAULT_TTL_MINUTES, sorted_strings
+from tessera.functions.columns import DEFAULT_TTL_MINUTES, needed_cameras, sorted_strings
 from tessera.operators.completion import (
     arrival_presence, current_requests, needed_pairs, request_status,
     requirements, within_deadline,
@@ -79,23 +79,49 @@ def outcomes(requests: DataFrame, arrivals: DataFrame,
     return outcomes_of(current_requests(requests), arrival_presence(arrivals))
 
 
+def all_outcomes(current: DataFrame, presence: DataFrame) -> DataFrame:
+    """Outcome of every current request and of every camera that is missing or unrequested.
+
+    Columns: kind, ts, cube_id, cam_id, seq, required, remaining,
+    missing_cameras.  Requests are 'completed', 'unmatched' or 'empty' (no
+    camera listed).  One full join pairs needs with arrivals, and one
+    aggregation folds the pairs: each goes to its request, and to its camera
+    where only one side has it.
+    """
+    needed = needed_cameras("cameras")
+    needs = current.select("ts", "cube_id", "seq", F.size(needed).cast("bigint").alias("required"),
+                           F.explode_outer(needed).alias("cam_id"))
+    came = presence.select("ts", "cam_id", F.lit(True).alias("_came"))
+    absent = F.col("cam_id").isNotNull() & F.col("_came").isNull()
+    null_str = F.lit(None).cast("string")
+    request = F.struct("cube_id", null_str.alias("cam_id"))
+    camera = F.struct(null_str.alias("cube_id"), "cam_id")
+    told = (F.when(F.col("cube_id").isNull(), F.array(camera))
+            .when(absent, F.array(request, camera)).otherwise(F.array(request)))
+    pairs = (needs.join(came, ["ts", "cam_id"], "full")
+             .select("ts", F.explode(told).alias("_to"), "seq", "required",
+                     F.col("cube_id").isNotNull().alias("_needed"),
+                     F.when(absent, F.col("cam_id")).alias("_absent")))
+    is_request = F.col("cube_id").isNotNull()
+    folded = (pairs.groupBy("ts", F.col("_to.cube_id").alias("cube_id"), F.col("_to.cam_id").alias("cam_id"))
+              .agg(F.max("seq").alias("seq"), F.max("required").alias("required"),
+                   F.max("_needed").alias("_needed"),
+                   F.collect_list(F.when(F.col("_to.cube_id").isNotNull(), F.col("_absent"))).alias("_missing")))
+    kind = (F.when(is_request & (F.col("required") == 0), "empty")
+            .when(is_request & (F.size("_missing") == 0), "completed")
+            .when(is_request, "unmatched").when(F.col("_needed"), "missing").otherwise("orphan"))
+    return folded.select(
+        kind.alias("kind"), "ts", "cube_id", "cam_id",
+        *[F.when(is_request, value).alias(name) for name, value in [
+            ("seq", F.col("seq")), ("required", F.col("required")),
+            ("remaining", F.size("_missing").cast("bigint")),
+            ("missing_cameras", sorted_strings("_missing"))]])
+
+
 def outcomes_of(current: DataFrame, presence: DataFrame) -> DataFrame:
     """Outcome rows from current requests and arrival presence (see :func:`outcomes`)."""
-    pairs = needed_pairs(current, presence)
-    status = request_status(current, presence).filter(F.col("status") != "empty")
-    null_str = F.lit(None).cast("string")
-    null_long = F.lit(None).cast("bigint")
-    req_rows = status.select(
-        F.when(F.col("status") == "completed", "completed").otherwise("unmatched").alias("kind"),
-        "ts", "cube_id", null_str.alias("cam_id"), "remaining")
-    missing = (pairs.filter(F.col("first_seq").isNull()).select("ts", "cam_id").distinct()
-               .select(F.lit("missing").alias("kind"), "ts", null_str.alias("cube_id"), "cam_id",
-                       null_long.alias("remaining")))
-    orphan = (presence.select("ts", "cam_id")
-              .join(pairs.select("ts", "cam_id"), ["ts", "cam_id"], "left_anti")
-              .select(F.lit("orphan").alias("kind"), "ts", null_str.alias("cube_id"), "cam_id",
-                      null_long.alias("remaining")))
-    return req_rows.unionByName(missing).unionByName(orphan)
+    return (all_outcomes(current, presence).filter(F.col("kind") != "empty")
+            .select("kind", "ts", "cube_id", "cam_id", "remaining"))
 
 
 def frame_cogroup(requests: DataFrame, arrivals: DataFrame) -> DataFrame:

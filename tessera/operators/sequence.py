@@ -100,3 +100,36 @@ def clock_before(df: DataFrame, feeds: list[str], order_cols: list[str], value:
     return (ranged.join(F.broadcast(carried), _PART, "left")
             .withColumn(name, clock)
             .drop(_PART, *[f"_carry{i}" for i in range(len(feeds))]))
+
+
+def consecutive_runs(rows: DataFrame, key: str, state: list[str], follows, sums: list[str]) -> DataFrame:
+    """Maximal runs of rows of one ``key``, in ``ts`` order, each of which follows on the one before.
+
+    ``follows(before, row)`` decides that from two structs of ``ts`` and the
+    ``state`` columns.  Returns the key, ``first`` and ``last`` (such structs),
+    ``rows`` and the sums of ``sums``.
+
+    Runs are found per key and day.  Only the first and last run of a day can
+    go on in another day, so a key that holds much of the data never has more
+    than two rows per day in one task.
+    """
+    row, day = F.struct("ts", *state), F.date_trunc("day", "ts")
+    in_day = Window.partitionBy(key, "_day").orderBy("ts")
+    before = F.lag("_row").over(in_day)
+    marked = (rows.select(key, day.alias("_day"), "ts", row.alias("_row"), *sums)
+              .withColumn("_new", F.when(before.isNull() | ~follows(before, F.col("_row")), 1).otherwise(0))
+              .withColumn("_run", F.sum("_new").over(in_day)))
+    runs = (marked.groupBy(key, "_day", "_run")
+            .agg(F.min_by("_row", "ts").alias("first"), F.max_by("_row", "ts").alias("last"),
+                 F.count(F.lit(1)).alias("rows"), *[F.sum(c).alias(c) for c in sums])
+            .withColumn("_runs", F.max("_run").over(Window.partitionBy(key, "_day"))))
+    names = [key, "first", "last", "rows", *sums]
+    at_edge = (F.col("_run") == 1) | (F.col("_run") == F.col("_runs"))
+    days = Window.partitionBy(key).orderBy("first.ts")
+    earlier = F.lag("last").over(days)
+    goes_on = (F.col("_run") == 1) & earlier.isNotNull() & follows(earlier, F.col("first"))
+    joined = (runs.filter(at_edge).withColumn("_new", F.when(goes_on, 0).otherwise(1))
+              .withColumn("_group", F.sum("_new").over(days)).groupBy(key, "_group")
+              .agg(F.min_by("first", "first.ts").alias("first"), F.max_by("last", "last.ts").alias("last"),
+                   *[F.sum(c).alias(c) for c in ["rows", *sums]]))
+    return runs.filter(~at_edge).select(*names).unionByName(joined.select(*names))

@@ -10,16 +10,18 @@ unmatched otherwise.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tessera.functions.columns import (
     DEFAULT_TTL_MINUTES, deadline, hour_of, in_time, needed_cameras, whole_millis_between,
 )
 from tessera.operators.completion import (
-    arrival_presence, current_requests, needed_pairs, request_status, requirements,
+    arrival_presence, current_requests, keyed, needed_pairs, request_status, requirements,
     within_deadline,
 )
+from tessera.operators.reports import all_outcomes
+from tessera.operators.sequence import consecutive_runs
 
 
 def counted_status(requests: DataFrame, arrivals: DataFrame,
@@ -39,23 +41,13 @@ def _rate(done, open_) -> F.Column:
 def frame_completeness(requests: DataFrame, arrivals: DataFrame,
                        ttl_minutes: int = DEFAULT_TTL_MINUTES) -> DataFrame:
     """Per frame: counted requests by outcome, missing and unrequested cameras."""
-    _, counted, presence, status = counted_status(requests, arrivals, ttl_minutes)
-    per_req = (status.groupBy("ts")
-               .agg(F.count(F.lit(1)).alias("requests"),
-                    F.count(F.when(F.col("status") == "completed", 1)).alias("completed"),
-                    F.count(F.when(F.col("status") == "waiting", 1)).alias("unmatched"),
-                    F.count(F.when(F.col("status") == "empty", 1)).alias("empty")))
-    pairs = needed_pairs(counted, presence)
-    missing = (pairs.filter(F.col("first_seq").isNull())
-               .groupBy("ts").agg(F.count_distinct("cam_id").alias("missing")))
-    orphans = (presence.join(pairs.select("ts", "cam_id"), ["ts", "cam_id"], "left_anti")
-               .groupBy("ts").agg(F.count(F.lit(1)).alias("orphans")))
-    frames = requests.select("ts").union(arrivals.select("ts")).distinct()
-    out = (frames.join(per_req, "ts", "left").join(missing, "ts", "left")
-           .join(orphans, "ts", "left"))
-    return out.select("ts", *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in
-                              ["requests", "completed", "unmatched", "empty", "missing",
-                               "orphans"]])
+    counted = current_requests(requests).filter(in_time("arrived_at", "ts", ttl_minutes))
+    outcomes = all_outcomes(counted, arrival_presence(within_deadline(arrivals, ttl_minutes)))
+    frames = requests.select("ts").union(arrivals.select("ts")).withColumn("kind", F.lit("frame"))
+    kinds = {"requests": ["completed", "unmatched", "empty"], "completed": ["completed"],
+             "unmatched": ["unmatched"], "empty": ["empty"], "missing": ["missing"], "orphans": ["orphan"]}
+    return (outcomes.select("ts", "kind").unionByName(frames).groupBy("ts")
+            .agg(*[F.count(F.when(F.col("kind").isin(k), 1)).alias(c) for c, k in kinds.items()]))
 
 
 def hourly_completion_rate(requests: DataFrame, arrivals: DataFrame,
@@ -118,22 +110,20 @@ def top_missing_cameras(requests: DataFrame, arrivals: DataFrame, k: int = 20,
     return top.select(rank.cast("int").alias("rank"), "cam_id", "missing", "waiting_cubes")
 
 
-def _complete_pairs(requests: DataFrame, arrivals: DataFrame) -> DataFrame:
-    """Needed pairs of completed current requests (no deadline) with first arrivals."""
-    current = current_requests(requests)
-    first = (arrivals.groupBy("ts", "cam_id")
+def _completed_needs(requests: DataFrame, arrivals: DataFrame, *values) -> DataFrame:
+    """``values`` aggregated over the needed cameras of each completed current request (no deadline)."""
+    first = (keyed(arrivals, "cam_id").groupBy("ts", "cam_id")
              .agg(F.min("seq").alias("first_seq"), F.min("arrived_at").alias("first_at")))
-    pairs = requirements(current).join(first, ["ts", "cam_id"], "left")
-    open_requests = (pairs.filter(F.col("first_seq").isNull())
-                     .select("ts", "cube_id").distinct())
-    return pairs.join(open_requests, ["ts", "cube_id"], "left_anti"), current
+    return (requirements(current_requests(requests), "arrived_at")
+            .join(first, ["ts", "cam_id"], "left").groupBy("ts", "cube_id")
+            .agg(*values, (F.count(F.lit(1)) - F.count("first_seq")).alias("_open"))
+            .filter("_open = 0").drop("_open"))
 
 
 def completion_latency(requests: DataFrame, arrivals: DataFrame) -> DataFrame:
     """Per completed request: when the set was complete, after the frame and the request."""
-    pairs, current = _complete_pairs(requests, arrivals)
-    last = pairs.groupBy("ts", "cube_id").agg(F.max("first_at").alias("_last_tile"))
-    done = last.join(current.select("ts", "cube_id", "arrived_at"), ["ts", "cube_id"])
+    done = _completed_needs(requests, arrivals, F.max("first_at").alias("_last_tile"),
+                            F.max("arrived_at").alias("arrived_at"))
     completed_at = F.greatest("arrived_at", "_last_tile")
     return done.select(
         "ts", "cube_id", completed_at.alias("completed_at"),
@@ -143,13 +133,11 @@ def completion_latency(requests: DataFrame, arrivals: DataFrame) -> DataFrame:
 
 def request_arrival_order(requests: DataFrame, arrivals: DataFrame) -> DataFrame:
     """Per completed request: needed cameras in first-arrival order, and how many preceded it."""
-    pairs, _ = _complete_pairs(requests, arrivals)
-    return (pairs.groupBy("ts", "cube_id")
-            .agg(F.array_sort(F.collect_list(F.struct("first_seq", "cam_id"))).alias("_o"),
-                 F.count(F.when(F.col("first_seq") < F.col("seq"), 1)).cast("bigint")
-                 .alias("before_request"))
-            .select("ts", "cube_id", F.transform("_o", lambda x: x["cam_id"])
-                    .alias("arrival_order"), "before_request"))
+    done = _completed_needs(
+        requests, arrivals, F.array_sort(F.collect_list(F.struct("first_seq", "cam_id"))).alias("_o"),
+        F.count(F.when(F.col("first_seq") < F.col("seq"), 1)).alias("before_request"))
+    return done.select("ts", "cube_id", F.transform("_o", lambda x: x["cam_id"]).alias("arrival_order"),
+                       "before_request")
 
 
 #: Deadlines compared when choosing the retention (minutes; None keeps all rows).
@@ -160,30 +148,41 @@ def deadline_sensitivity(requests: DataFrame, arrivals: DataFrame,
                          ttls: list[int | None] = SENSITIVITY_TTLS) -> DataFrame:
     """Current requests, completions and misses under several deadlines, in one pass.
 
-    Each row is tagged with every deadline it was delivered within (all of
-    them for no deadline) and the deadline joins the frame time in one key,
-    so one scan and one set of shuffles evaluate all deadlines together.
+    One aggregation finds the version that each deadline sees of a request,
+    and the deadlines that see the same one share its rows.  A version is
+    complete under a deadline if its slowest camera met it, so every camera
+    needs only its smallest delay.
     """
     codes = [-1 if t is None else int(t) for t in ttls]
-
-    def tagged(feed: DataFrame) -> DataFrame:
-        delay = F.unix_micros("arrived_at") - F.unix_micros("ts")
-        met = F.filter(F.array(*[F.lit(c) for c in codes]),
-                       lambda c: (c == -1) | (delay < c.cast("bigint") * F.lit(60_000_000)))
-        return (feed.withColumn("_ttl", F.explode(met))
-                .withColumn("ts", F.struct(F.col("_ttl").alias("ttl"), F.col("ts").alias("at")))
-                .drop("_ttl"))
-
-    status = request_status(current_requests(tagged(requests)),
-                            arrival_presence(tagged(arrivals)))
-    counts = (status.groupBy(F.col("ts.ttl").alias("_code"))
+    delay = F.unix_micros("arrived_at") - F.unix_micros("ts")
+
+    def met(value: Column, code: int) -> Column:
+        return F.lit(True) if code == -1 else value < F.lit(code * 60_000_000)
+
+    seen = [F.max_by(F.struct("seq", "cameras"), F.when(met(delay, c), F.col("seq"))) for c in codes]
+    versions = (keyed(requests, "cube_id").groupBy("ts", "cube_id")
+                .agg(*[v.alias(f"_v{i}") for i, v in enumerate(seen)])
+                .select("ts", "cube_id", F.explode(F.array(
+                    *[F.struct(F.lit(c).alias("code"), F.col(f"_v{i}").alias("v")) for i, c in enumerate(codes)])).alias("s"))
+                .filter("s.v is not null").groupBy("ts", "cube_id", F.col("s.v.seq").alias("seq"))
+                .agg(F.collect_list("s.code").alias("codes"), F.any_value("s.v.cameras").alias("cameras")))
+    fastest = keyed(arrivals, "cam_id").groupBy("ts", "cam_id").agg(F.min(delay).alias("delay"))
+    needs = versions.select("ts", "cube_id", "seq", "codes", F.explode_outer(needed_cameras("cameras")).alias("cam_id"))
+    status = (needs.join(fastest, ["ts", "cam_id"], "left").groupBy("ts", "cube_id", "seq")
+              .agg(F.any_value("codes").alias("codes"), F.count("cam_id").alias("required"),
+                   (F.count("cam_id") - F.count("delay")).alias("never"), F.max("delay").alias("slowest"))
+              .withColumn("code", F.explode("codes")))
+    in_all = F.lit(False)
+    for c in codes:
+        in_all = in_all | ((F.col("code") == c) & met(F.col("slowest"), c))
+    complete = (F.col("never") == 0) & in_all
+    counts = (status.groupBy("code")
               .agg(F.count(F.lit(1)).alias("requests"),
-                   F.count(F.when(F.col("status") == "completed", 1)).alias("completed"),
-                   F.count(F.when(F.col("status") == "waiting", 1)).alias("unmatched")))
-    spark = requests.sparkSession
-    deadlines = spark.createDataFrame([(c,) for c in codes], "_code int")
-    return (deadlines.join(F.broadcast(counts), "_code", "left")
-            .select(F.when(F.col("_code") >= 0, F.col("_code")).cast("int").alias("ttl_minutes"),
+                   F.count(F.when((F.col("required") > 0) & complete, 1)).alias("completed"),
+                   F.count(F.when((F.col("required") > 0) & ~complete, 1)).alias("unmatched")))
+    deadlines = requests.sparkSession.createDataFrame([(c,) for c in codes], "code int")
+    return (deadlines.join(F.broadcast(counts), "code", "left")
+            .select(F.when(F.col("code") >= 0, F.col("code")).alias("ttl_minutes"),
                     *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c)
                       for c in ("requests", "completed", "unmatched")]))
 
@@ -210,43 +209,28 @@ def shared_camera_frames(requests: DataFrame, arrivals: DataFrame) -> DataFrame:
 
 def camera_outage_runs(requests: DataFrame, arrivals: DataFrame, min_frames: int = 3,
                        ttl_minutes: int = DEFAULT_TTL_MINUTES) -> DataFrame:
-    """Maximal runs of consecutive needed frames a camera missed (gaps and islands).
-
-    The window per camera spans its distinct needed frames, which are
-    bounded by the frame-time domain (one per second), not by row volume.
-    """
+    """Maximal runs of consecutive needed frames that a camera missed."""
     needed = requirements(current_requests(requests)).select("ts", "cam_id").distinct()
     presence = arrival_presence(within_deadline(arrivals, ttl_minutes))
     frames = needed.join(presence, ["ts", "cam_id"], "left").select(
         "cam_id", "ts", F.col("first_seq").isNull().alias("missed"))
-    order = Window.partitionBy("cam_id").orderBy("ts")
-    by_state = Window.partitionBy("cam_id", "missed").orderBy("ts")
-    islands = frames.withColumn("_grp", F.row_number().over(order) - F.row_number().over(by_state))
-    return (islands.filter("missed")
-            .groupBy("cam_id", "_grp")
-            .agg(F.min("ts").alias("start_ts"), F.max("ts").alias("end_ts"),
-                 F.count(F.lit(1)).cast("bigint").alias("frames"))
-            .filter(F.col("frames") >= min_frames)
-            .select("cam_id", "start_ts", "end_ts", "frames"))
+    runs = consecutive_runs(frames, "cam_id", ["missed"], lambda a, b: a["missed"] == b["missed"], [])
+    return (runs.filter(F.col("first.missed") & (F.col("rows") >= min_frames))
+            .select("cam_id", F.col("first.ts").alias("start_ts"), F.col("last.ts").alias("end_ts"),
+                    F.col("rows").alias("frames")))
 
 
 def cube_capture_sessions(requests: DataFrame, arrivals: DataFrame,
                           gap_seconds: int = 10) -> DataFrame:
     """Runs of a cube's requested frames with gaps of at most ``gap_seconds``."""
     status = request_status(current_requests(requests), arrival_presence(arrivals))
-    order = Window.partitionBy("cube_id").orderBy("ts")
-    gap = F.unix_seconds("ts") - F.unix_seconds(F.lag("ts").over(order))
-    starts = status.select("cube_id", "ts", "status").withColumn(
-        "_new", F.when(gap.isNull() | (gap > gap_seconds), 1).otherwise(0))
-    sessions = starts.withColumn("_session", F.sum("_new").over(
-        order.rowsBetween(Window.unboundedPreceding, 0)))
-    return (sessions.groupBy("cube_id", "_session")
-            .agg(F.min("ts").alias("start_ts"), F.max("ts").alias("end_ts"),
-                 F.count(F.lit(1)).cast("bigint").alias("frames"),
-                 F.count(F.when(F.col("status") == "completed", 1)).cast("bigint")
-                 .alias("completed"))
-            .select("cube_id", "start_ts", "end_ts", "frames", "completed",
-                    (F.col("completed") / F.col("frames")).cast("double").alias("rate")))
+    frames = status.select("cube_id", "ts", F.when(F.col("status") == "completed", 1).otherwise(0).alias("completed"))
+    runs = consecutive_runs(
+        frames, "cube_id", [],
+        lambda a, b: F.unix_seconds(b["ts"]) - F.unix_seconds(a["ts"]) <= gap_seconds, ["completed"])
+    return runs.select("cube_id", F.col("first.ts").alias("start_ts"), F.col("last.ts").alias("end_ts"),
+                       F.col("rows").alias("frames"), "completed",
+                       (F.col("completed") / F.col("rows")).alias("rate"))
 
 
 def late_reconciliation(requests: DataFrame, arrivals: DataFrame,

@@ -36,22 +36,23 @@ def heavy_hitters(df: DataFrame, column: str, share: float = 0.01,
                   counters: int | None = None) -> DataFrame:
     """Values of ``column`` holding at least ``share`` of all rows, with exact row counts.
 
-    A Misra-Gries pass per partition proposes candidates (at most
-    ``counters`` per partition, so the candidate set is bounded by the
-    partition count, never by the data); a value with ``share`` of all rows
-    has at least that share in some partition and is always proposed.  The
-    candidates are then counted exactly with a broadcast semi-join and a
-    partially aggregated count, which a hot value cannot skew.
+    A Misra-Gries pass per partition counts candidates, each too low by at
+    most half of ``share`` of the partition's rows.  Added up, a value with
+    ``share`` of all rows still has half of that, which at most ``2 / share``
+    values can have.  These are counted exactly with a broadcast semi-join and
+    a partially aggregated count, which a hot value cannot skew.
     """
-    counters = counters or int(2 / share)
+    counters = max(counters or 0, int(2 / share))
     field = df.schema[column]
+    total = df.agg(F.count(F.lit(1)).alias("_total")).withColumn("_k", F.lit(1))
     candidates = (df.select(column)
                   .mapInPandas(_misra_gries(column, counters),
                                f"`{column}` {field.dataType.simpleString()}, _n long")
-                  .select(column).distinct())
+                  .groupBy(column).agg(F.sum("_n").alias("_n")).withColumn("_k", F.lit(1))
+                  .join(F.broadcast(total), "_k")
+                  .filter(F.col("_n") >= F.lit(share / 2) * F.col("_total")).select(column))
     counted = (df.join(F.broadcast(candidates), column, "left_semi")
                .groupBy(column).agg(F.count(F.lit(1)).alias("approx_rows")))
-    total = df.agg(F.count(F.lit(1)).alias("_total")).withColumn("_k", F.lit(1))
     return (counted.withColumn("_k", F.lit(1)).join(F.broadcast(total), "_k")
             .filter(F.col("approx_rows") >= F.lit(share) * F.col("_total"))
             .select(column, F.col("approx_rows").cast("bigint")))

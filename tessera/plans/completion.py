@@ -92,11 +92,13 @@ def cube_filter(spark: SparkSession, folder: str, cube: str | None = None) -> Da
     """
     requests, arrivals = _feeds(spark, folder)
     if cube is not None:
-        return C.completion_join(requests.filter(F.col("cube_id") == cube), arrivals)
-    busiest = (requests.groupBy("cube_id").agg(F.count(F.lit(1)).alias("_rows"))
-               .orderBy(F.desc("_rows"), F.asc("cube_id")).limit(1).select("cube_id"))
-    chosen = requests.join(F.broadcast(busiest), "cube_id", "left_semi")
-    return C.completion_join(chosen, arrivals)
+        chosen = requests.filter(F.col("cube_id") == cube)
+    else:
+        busiest = (requests.groupBy("cube_id").agg(F.count(F.lit(1)).alias("_rows"))
+                   .orderBy(F.desc("_rows"), F.asc("cube_id")).limit(1).select("cube_id"))
+        chosen = requests.join(F.broadcast(busiest), "cube_id", "left_semi")
+    needed = C.requirements(chosen).select("ts", "cam_id")
+    return C.completion_join(chosen, arrivals.join(needed, ["ts", "cam_id"], "left_semi"))
 
 
 def event_timeline(spark: SparkSession, folder: str) -> DataFrame:
