@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tessera.session import scratch_dir
 from tessera.sources.feeds import read_arrivals, read_requests
 from tessera.streaming import jobs, monitor
-from tessera.streaming.release import RELEASE_SCHEMA
+from tessera.streaming.release import read_releases
 from tessera.streaming.sources import run_bounded, stream_arrivals, stream_requests, tag_feeds
 
 
@@ -48,8 +48,16 @@ def stream_unmatched_alerts(spark: SparkSession, folder: str) -> DataFrame:
 def stream_early_release_job(spark: SparkSession, folder: str) -> DataFrame:
     req_dir, arr_dir = feed_locations(folder)
     work = scratch_dir(spark, "release-job")
-    sink = jobs.run_early_release_job(spark, req_dir, arr_dir, work)
-    return jobs.latest_releases(spark.read.schema(RELEASE_SCHEMA).parquet(sink))
+    jobs.run_early_release_job(spark, req_dir, arr_dir, work)
+    return jobs.latest_releases(read_releases(spark, work))
+
+
+def stream_outcome_changelog(spark: SparkSession, folder: str) -> DataFrame:
+    """Early releases that a later version of their request undid or changed."""
+    req_dir, arr_dir = feed_locations(folder)
+    work = scratch_dir(spark, "changelog-job")
+    jobs.run_changelog_job(spark, req_dir, arr_dir, work, end_of_input=True)
+    return jobs.read_changes(spark, work)
 
 
 def seq_ranges(requests: DataFrame, arrivals: DataFrame, parts: int) -> list:
@@ -111,13 +119,11 @@ def stream_distinct_cameras_approx(spark: SparkSession, folder: str) -> DataFram
 def stream_continuous_deadline_job(spark: SparkSession, folder: str) -> DataFrame:
     """Outcomes of frames that closed while the deadline job ran, with a minute of disorder allowed."""
     work = scratch_dir(spark, "continuous-job")
-    streams = jobs.start_deadline_job(spark, *feed_locations(folder), work, max_delay=1)
+    stream = jobs.start_deadline_job(spark, *feed_locations(folder), work, max_delay=1)
     try:
-        for stream in streams:
-            stream.processAllAvailable()
+        stream.processAllAvailable()
     finally:
-        for stream in streams:
-            stream.stop()
+        stream.stop()
     return (jobs.read_outcomes(spark, work).filter(F.col("kind") != "empty")
             .select("kind", "ts", "cube_id", "cam_id",
                     F.when(F.col("kind").isin("completed", "unmatched"), F.col("remaining"))

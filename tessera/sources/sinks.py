@@ -23,13 +23,28 @@ def read_partitioned(spark: SparkSession, path: str, columns: list[str]) -> Data
     return spark.read.parquet(path).select(*columns)
 
 
-def committed(spark: SparkSession, folder: str) -> bool:
-    """Whether some write attempt under ``folder`` completed (has a ``_SUCCESS`` marker)."""
-    jvm = spark.sparkContext._jvm
-    pattern = jvm.org.apache.hadoop.fs.Path(f"{folder}/attempt=*/_SUCCESS")
+def _completed(spark: SparkSession, folder: str) -> list[str]:
+    """Write attempts that match the glob ``folder`` and completed (have a ``_SUCCESS`` marker)."""
+    pattern = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{folder}/_SUCCESS")
     fs = pattern.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    found = fs.globStatus(pattern)
-    return found is not None and len(found) > 0
+    return sorted(found.getPath().getParent().toString() for found in fs.globStatus(pattern) or [])
+
+
+def committed_attempt(spark: SparkSession, folder: str) -> str | None:
+    """The completed write attempt under ``folder`` that readers take, if there is one."""
+    done = _completed(spark, f"{folder}/attempt=*")
+    return done[0] if done else None
+
+
+def committed(spark: SparkSession, folder: str) -> bool:
+    """Whether some write attempt under ``folder`` completed."""
+    return committed_attempt(spark, folder) is not None
+
+
+def last_batch(spark: SparkSession, folder: str) -> int:
+    """Number of the last batch that was committed under ``folder``; -1 if there is none."""
+    numbers = [int(path.split("/batch_id=")[-1].split("/")[0]) for path in _completed(spark, attempts(folder))]
+    return max(numbers, default=-1)
 
 
 def write_attempt(df: DataFrame, folder: str, partition_by: str | None = None) -> str:
@@ -58,11 +73,8 @@ def read_committed(spark: SparkSession, folder: str, schema: StructType) -> Data
     An attempt that was stopped while it committed has files but no
     ``_SUCCESS`` marker; the retry wrote the same rows again.
     """
-    jvm = spark.sparkContext._jvm
-    pattern = jvm.org.apache.hadoop.fs.Path(f"{attempts(folder)}/_SUCCESS")
-    fs = pattern.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    done = [found.getPath().getParent() for found in fs.globStatus(pattern) or []]
-    one_per_batch = {path.getParent().toString(): path.toString() for path in done}
+    one_per_batch = {path.rsplit("/", 1)[0]: path for path in reversed(_completed(spark, attempts(folder)))}
     if not one_per_batch:
         return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(*one_per_batch.values())
+    return (spark.read.schema(schema).option("basePath", folder).parquet(*one_per_batch.values())
+            .select(*schema.fieldNames()))

@@ -8,7 +8,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from tessera.streaming import jobs
-from tessera.streaming.release import RELEASE_SCHEMA
+from tessera.streaming.release import read_releases
 
 T0 = dt.datetime(2024, 5, 6, 12, 0, 0)
 
@@ -61,13 +61,13 @@ def test_early_release_emits_once_across_a_restart(spark, tmp_path):
     folder = str(tmp_path / "in")
     work = str(tmp_path / "work")
     req_dir, arr_dir = land(folder, "part-0", [(1, T0, "x", ["a", "b"])], [(2, T0, "b")])
-    sink = jobs.run_early_release_job(spark, req_dir, arr_dir, work)
-    assert spark.read.schema(RELEASE_SCHEMA).parquet(sink).count() == 0
+    jobs.run_early_release_job(spark, req_dir, arr_dir, work)
+    assert read_releases(spark, work).count() == 0
     land(folder, "part-1", [], [(3, T0, "a"), (4, T0, "a")])
     jobs.run_early_release_job(spark, req_dir, arr_dir, work)
     land(folder, "part-2", [], [(5, T0, "b")])
     jobs.run_early_release_job(spark, req_dir, arr_dir, work)
-    rows = spark.read.schema(RELEASE_SCHEMA).parquet(sink).collect()
+    rows = read_releases(spark, work).collect()
     assert [(r.cube_id, r.seq, r.last_cam, r.completed_by) for r in rows] == \
         [("x", 1, "a", "arrival")]
 

@@ -29,6 +29,13 @@ def test_stream_early_release_job(spark, data_root, scale):
     assert_same(typed.stream_early_release_job(spark, folder), duck(folder, sql))
 
 
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_stream_outcome_changelog(spark, data_root, scale):
+    folder = os.path.join(data_root, scale)
+    sql = (HERE / "stream_outcome_changelog.sql").read_text()
+    assert_same(typed.stream_outcome_changelog(spark, folder), duck(folder, sql))
+
+
 def test_stream_continuous_deadline_job(spark, data_root):
     folder = os.path.join(data_root, "odd")
     sql = (HERE / "stream_continuous_deadline_job.sql").read_text()
@@ -106,12 +113,11 @@ def test_deadline_job_runs_until_stopped_and_resumes(spark):
 
     land(0)
     for last, expected in ((60, 1), (120, 2)):
-        streams = jobs.start_deadline_job(spark, f"{landing}/r", f"{landing}/a", work)
+        stream = jobs.start_deadline_job(spark, f"{landing}/r", f"{landing}/a", work)
         land(last)
         until = time.time() + 90
         while len(closed()) < expected and time.time() < until:
             time.sleep(1)
-        for stream in streams:
-            assert stream.exception() is None
-            stream.stop()
+        assert stream.exception() is None
+        stream.stop()
         assert len(closed()) == len(set(closed())) == expected
