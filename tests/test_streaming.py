@@ -133,3 +133,20 @@ def test_text_ingest_stream_reads_raw_files(spark, tmp_path, data_root):
                                  no_list.alias("cameras"), "cam_id")))
     assert sorted(map(repr, got.select(*cols).collect())) == \
         sorted(map(repr, want.select(*cols).collect()))
+
+
+def test_interrupted_report_is_written_again_and_rows_after_the_end_are_late(spark, tmp_path):
+    """Made-up feeds: one report is left half-written, and a tile comes after the input was declared complete."""
+    folder, work = str(tmp_path / "in"), str(tmp_path / "work")
+    later = T0 + dt.timedelta(hours=1)
+    req_dir, arr_dir = land(folder, "part-0", [(1, T0, "x", ["a"]), (3, later, "y", ["b"])],
+                            [(2, T0, "a"), (4, later, "c")])
+    stray = tmp_path / "work" / "outcomes" / "batch_id=000000000000" / "attempt=0" / "kind=completed"
+    stray.mkdir(parents=True)
+    pq.write_table(pa.table({"cube_id": ["half-written"]}), stray / "part-0.parquet")
+    jobs.run_deadline_job(spark, req_dir, arr_dir, work, end_of_input=True)
+    land(folder, "part-1", [], [(5, later, "b")])
+    jobs.run_deadline_job(spark, req_dir, arr_dir, work, end_of_input=True)
+    got = sorted((r.kind, r.cube_id or r.cam_id) for r in jobs.read_outcomes(spark, work).collect())
+    assert got == [("completed", "x"), ("missing", "b"), ("orphan", "c"), ("unmatched", "y")]
+    assert [r.late_rows for r in jobs.dropped_rows(spark, work).collect()] == [1]
