@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -20,15 +20,19 @@ def _misra_gries(column: str, counters: int):
     largest count: any value with more than n/(counters+1) rows in the
     partition survives.  Memory is ``counters`` plus one batch.
     """
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         summary: dict = {}
-        for pdf in batches:
-            for value, n in pdf[column].value_counts(dropna=False).items():
-                summary[value] = summary.get(value, 0) + int(n)
+        kind = None
+        for batch in batches:
+            kind = batch.schema.field(0).type
+            for entry in batch.column(0).value_counts().to_pylist():
+                summary[entry["values"]] = summary.get(entry["values"], 0) + entry["counts"]
             if len(summary) > counters:
                 cut = sorted(summary.values(), reverse=True)[counters]
                 summary = {v: n - cut for v, n in summary.items() if n > cut}
-        yield pd.DataFrame({column: list(summary), "_n": list(summary.values())})
+        if summary:
+            yield pa.record_batch({column: pa.array(list(summary), kind),
+                                   "_n": pa.array(list(summary.values()), pa.int64())})
     return run
 
 
@@ -46,7 +50,7 @@ def heavy_hitters(df: DataFrame, column: str, share: float = 0.01,
     field = df.schema[column]
     total = df.agg(F.count(F.lit(1)).alias("_total")).withColumn("_k", F.lit(1))
     candidates = (df.select(column)
-                  .mapInPandas(_misra_gries(column, counters),
+                  .mapInArrow(_misra_gries(column, counters),
                                f"`{column}` {field.dataType.simpleString()}, _n long")
                   .groupBy(column).agg(F.sum("_n").alias("_n")).withColumn("_k", F.lit(1))
                   .join(F.broadcast(total), "_k")
