@@ -100,31 +100,50 @@ def completion_probability(requests: DataFrame, arrivals: DataFrame,
                          vector_to_array("probability")[1].cast("double").alias("p"))
 
 
+def delay_seconds() -> F.Column:
+    """Delivery delay of an arrival in seconds; negative when it came before its frame time."""
+    return (F.unix_micros("arrived_at") - F.unix_micros("ts")) / F.lit(1_000_000.0)
+
+
+def delay_levels(arrivals: DataFrame, prior_rows: int = 30) -> DataFrame:
+    """Delay percentiles of first deliveries per camera and hour of day, per camera, and of all.
+
+    Returns cam_id, hour_of_day (null: all day), rows, p50, p90 and p99; the one
+    row of all cameras has neither.  Each level is blended with the one above,
+    which weighs as much as ``prior_rows`` deliveries, so a camera with few rows
+    is judged mostly by what is usual.
+    """
+    first = (arrivals.filter("cam_id is not null").groupBy("ts", "cam_id")
+             .agg(F.min_by("arrived_at", "seq").alias("arrived_at"))
+             .select("cam_id", F.hour("ts").alias("hour_of_day"), delay_seconds().alias("delay")))
+
+    def percentiles(*keys: str) -> DataFrame:
+        return first.groupBy(*keys).agg(
+            F.count(F.lit(1)).alias("rows"),
+            F.percentile_approx("delay", [0.5, 0.9, 0.99], 10_000).alias("q"))
+
+    def blended(levels: DataFrame) -> DataFrame:
+        q = F.zip_with("q", "_above", lambda a, b: (a * F.col("rows") + b * prior_rows)
+                       / (F.col("rows") + prior_rows))
+        return levels.withColumn("q", q).drop("_above")
+
+    every = percentiles()
+    daily = blended(percentiles("cam_id").withColumn("_above", every.select("q").scalar()))
+    hourly = blended(percentiles("cam_id", "hour_of_day")
+                     .join(daily.select("cam_id", F.col("q").alias("_above")), "cam_id"))
+    return (hourly.unionByName(daily, allowMissingColumns=True).unionByName(every, allowMissingColumns=True)
+            .select("cam_id", "hour_of_day", "rows",
+                    *[F.col("q")[i].alias(name) for i, name in enumerate(("p50", "p90", "p99"))]))
+
+
 def delay_profile(arrivals: DataFrame, prior_rows: int = 30) -> DataFrame:
     """Per camera and hour of day: expected delivery-delay distribution and deadlines.
 
-    Delay is ``arrived_at - ts`` in seconds over first deliveries.  An
-    hour's percentiles are blended with the camera's all-day ones, which weigh
-    as much as ``prior_rows`` deliveries.  ``deadline_s`` (p99 plus the p50-p90 spread) is a per-camera
-    retention suggestion; ``alert_s`` flags deliveries slower than any
-    plausible tail (p99 plus three spreads).
+    The percentiles are those of :func:`delay_levels`.  ``deadline_s`` (p99 plus
+    the p50-p90 spread) is a per-camera retention suggestion; ``alert_s`` flags
+    deliveries slower than any plausible tail (p99 plus three spreads).
     """
-    delay = (F.unix_micros("arrived_at") - F.unix_micros("ts")) / F.lit(1_000_000.0)
-    first = (arrivals.groupBy("ts", "cam_id")
-             .agg(F.min_by("arrived_at", "seq").alias("arrived_at"))
-             .select("cam_id", F.hour("ts").alias("hour_of_day"), delay.alias("delay")))
-    pcts = [0.5, 0.9, 0.99]
-    hourly = (first.groupBy("cam_id", "hour_of_day")
-              .agg(F.count(F.lit(1)).alias("rows"),
-                   F.percentile_approx("delay", pcts, 10_000).alias("_q")))
-    daily = (first.groupBy("cam_id")
-             .agg(F.percentile_approx("delay", pcts, 10_000).alias("_d")))
-    joined = hourly.join(daily, "cam_id")
-    q = F.zip_with("_q", "_d", lambda own, day: (own * F.col("rows") + day * prior_rows)
-                   / (F.col("rows") + prior_rows))
-    out = joined.select("cam_id", "hour_of_day", F.col("rows").cast("bigint"),
-                        q[0].alias("p50"), q[1].alias("p90"), q[2].alias("p99"))
+    out = delay_levels(arrivals, prior_rows).filter("hour_of_day is not null")
     spread = F.greatest(F.col("p90") - F.col("p50"), F.lit(0.0))
     return out.select("*", (F.col("p99") + spread).alias("deadline_s"),
                       (F.col("p99") + F.lit(3.0) * spread).alias("alert_s"))
-

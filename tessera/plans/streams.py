@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tessera.operators.models import SCORING_HOURS, delay_levels
 from tessera.session import scratch_dir
 from tessera.sources.feeds import read_arrivals, read_requests
 from tessera.streaming import jobs, monitor
+from tessera.streaming.alerts import read_alerts, start_alerts
 from tessera.streaming.release import read_releases
 from tessera.streaming.sources import run_bounded, stream_arrivals, stream_requests, tag_feeds
 
@@ -128,3 +132,15 @@ def stream_continuous_deadline_job(spark: SparkSession, folder: str) -> DataFram
             .select("kind", "ts", "cube_id", "cam_id",
                     F.when(F.col("kind").isin("completed", "unmatched"), F.col("remaining"))
                     .alias("remaining")))
+
+
+def camera_lateness_alerts(spark: SparkSession, folder: str) -> DataFrame:
+    """Arrivals of the last two days that were slower than their camera's earlier ones let expect."""
+    work = scratch_dir(spark, "lateness-alerts")
+    arrivals = read_arrivals(spark, folder)
+    last = arrivals.agg(F.max("ts")).first()[0]
+    since = last and last - dt.timedelta(hours=SCORING_HOURS)
+    delay_levels(arrivals.filter(F.col("ts") < F.lit(since))).write.parquet(f"{work}/levels")
+    stream = stream_arrivals(spark, feed_locations(folder)[1]).filter(F.col("ts") >= F.lit(since))
+    run_bounded(start_alerts(stream, f"{work}/levels", work))
+    return read_alerts(spark, work)

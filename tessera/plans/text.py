@@ -14,6 +14,7 @@ from tessera.operators.reports import outcomes_of
 from tessera.session import scratch_dir
 from tessera.sources import sinks
 from tessera.sources import text as T
+from tessera.sources.compaction import compact_landed, read_compacted
 from tessera.sources.feeds import read_arrival_lines, read_request_lines
 
 OUTCOME_COLUMNS = ["kind", "ts", "cube_id", "cam_id", "remaining"]
@@ -76,6 +77,13 @@ def landed_file_inventory(spark: SparkSession, folder: str) -> DataFrame:
     return file_inventory(T.classified(*_lines(spark, folder)))
 
 
+def landed_text_compaction(spark: SparkSession, folder: str) -> DataFrame:
+    """Both landed feeds as one time-ordered text file per hour, read back line by line."""
+    work = scratch_dir(spark, "compaction")
+    compact_landed(*_lines(spark, folder), f"{work}/files", f"{work}/quarantine")
+    return read_compacted(spark, f"{work}/files")
+
+
 def _parsed(request_lines: DataFrame, arrival_lines: DataFrame, mode: str,
             quarantine: str | None):
     if quarantine is not None and mode == "quarantine":

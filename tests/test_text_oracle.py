@@ -13,6 +13,7 @@ CASES = [
     ("rejected_lines", Q.rejected_lines),
     ("feed_validation_summary", Q.feed_validation_summary),
     ("landed_file_inventory", Q.landed_file_inventory),
+    ("landed_text_compaction", Q.landed_text_compaction),
     ("text_completion_job", Q.text_completion_job),
     ("text_deadline_report_job", Q.text_deadline_report_job),
 ]
