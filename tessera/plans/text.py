@@ -86,11 +86,21 @@ def landed_text_compaction(spark: SparkSession, folder: str) -> DataFrame:
 
 def _parsed(request_lines: DataFrame, arrival_lines: DataFrame, mode: str,
             quarantine: str | None):
+    """Valid parsed lines of both feeds.
+
+    With a quarantine the lines are parsed once into a table, from which the
+    invalid ones are set aside and the outcomes are then read.
+    """
+    feeds = [T.enforce(T.parse_request_text(request_lines), mode), T.enforce(T.parse_arrival_text(arrival_lines), mode)]
     if quarantine is not None and mode == "quarantine":
-        sinks.write_table(T.rejected(request_lines, arrival_lines), quarantine)
-    req = T.enforce(T.parse_request_text(request_lines), mode).filter(F.col("reason").isNull())
-    arr = T.enforce(T.parse_arrival_text(arrival_lines), mode).filter(F.col("reason").isNull())
-    return req, arr
+        spark = request_lines.sparkSession
+        work = scratch_dir(spark, "parsed")
+        for i, feed in enumerate(feeds):
+            sinks.write_partitioned(feed.withColumn("valid", F.isnull("reason")), f"{work}/{i}", "valid")
+            feeds[i] = spark.read.schema(feed.schema.add("valid", "boolean")).parquet(f"{work}/{i}")
+        sinks.write_table(T.set_aside(*[feed.filter("not valid") for feed in feeds]), quarantine)
+        return [feed.filter("valid") for feed in feeds]
+    return [feed.filter("reason is null") for feed in feeds]
 
 
 def text_completions(request_lines: DataFrame, arrival_lines: DataFrame,
