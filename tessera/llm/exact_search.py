@@ -13,7 +13,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tessera.llm.vectors import common_size, search, usable
+from tessera.llm.vectors import common_size, search, stored_once, usable
 
 #: Length buckets per doubling of the length.
 STEPS = 4
@@ -56,15 +56,16 @@ def top_products(vectors: DataFrame, queries: DataFrame, k: int) -> DataFrame:
     components than most take no part; nor do rows without an id.  Equal rows
     count once.  Products must fit into 64 bits.
     """
-    held = vectors.select(F.col("id").cast("bigint").alias("id"), "vector").filter(usable(F.col("vector")))
+    held = stored_once(vectors.select(F.col("id").cast("bigint").alias("id"), "vector")
+                       .filter(usable(F.col("vector"))))
     size = common_size(held, "vector")
     right = (F.size("vector") == size) & F.col("id").isNotNull()
     square = F.aggregate("vector", F.lit(0.0), lambda s, x: s + x.cast("double") * x)
     bucket = F.coalesce(F.floor(F.log2(F.sqrt(square)) * STEPS), F.lit(-1)).cast("int")
     held = held.filter(right).withColumn("cell", bucket)
     sizes = {r["cell"]: r["count"] for r in held.groupBy("cell").count().collect()}
-    asked = (queries.select(F.col("id").cast("bigint").alias("id"), "vector")
-             .filter(usable(F.col("vector")) & right))
+    asked = stored_once(queries.select(F.col("id").cast("bigint").alias("id"), "vector")
+                        .filter(usable(F.col("vector")) & right))
     if not sizes:
         sizes = {0: 1}
     first = max(sizes)

@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tessera.llm.vectors import common_size, matrix, search, usable
+from tessera.llm.vectors import common_size, matrix, search, stored_once, usable
 
 #: Vectors that the partitions are learnt from, and neighbours of each in the graph.
 SAMPLE, NEIGHBOURS = 8192, 10
@@ -150,8 +150,8 @@ def nearest_vectors(vectors: DataFrame, queries: DataFrame, k: int) -> DataFrame
     some = F.exists("vector", lambda x: x != 0)
 
     def fit(rows):
-        return (rows.select(F.col("id").cast("bigint").alias("id"), wide.alias("vector"))
-                .filter(usable(F.col("vector")) & some & F.col("id").isNotNull()))
+        return stored_once(rows.select(F.col("id").cast("bigint").alias("id"), wide.alias("vector"))
+                           .filter(usable(F.col("vector")) & some & F.col("id").isNotNull()))
 
     held, asked = fit(vectors), fit(queries)
     size, total = common_size(held, "vector"), held.count()

@@ -14,6 +14,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tessera.session import scratch_dir
+
 #: Candidates and queries per block.
 BLOCK, QUERY_BLOCK = 4096, 512
 
@@ -24,6 +26,13 @@ def usable(vector: Column) -> Column:
     return vector.isNotNull() & (F.size(vector) > 0) & finite
 
 
+def stored_once(rows: DataFrame) -> DataFrame:
+    """The distinct rows, written once: equal rows would take each other's places among the k best of a block."""
+    path = scratch_dir(rows.sparkSession, "vectors")
+    rows.distinct().write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def common_size(vectors: DataFrame, column: str) -> int:
     """The most frequent number of components (the smaller one of equals; 0 without rows)."""
     sizes = vectors.groupBy(F.size(column).alias("size")).count()
@@ -72,7 +81,7 @@ def search(candidates: DataFrame, queries: DataFrame, sizes: dict[int, int], k:
     and ``least``, the score below which a candidate is of no use.  ``sizes``
     gives the rows of each cell (there are few cells).  ``compare(queries,
     least, vectors)`` returns three arrays: query row, candidate row, score.
-    A query is never its own candidate.
+    A query is never its own candidate.  Neither table may hold equal rows.
     """
     spark = candidates.sparkSession
     subs = spark.createDataFrame([(c, -(-n // BLOCK)) for c, n in sizes.items()], "cell int, subs int")

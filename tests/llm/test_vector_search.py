@@ -59,3 +59,13 @@ def test_learnt_partitions_find_most_neighbours(spark):
     for q, near in got.items():
         for i, score in near:
             assert score == pytest.approx(float(np.dot(data[q].astype(float), data[i].astype(float))), abs=1e-12)
+
+
+def test_equal_rows_count_once(spark):
+    rng = np.random.default_rng(6)
+    rows = [(i, v.tolist()) for i, v in enumerate(rng.integers(-50, 50, (60, 6)))]
+    for search, kind in ((top_products, "bigint"), (nearest_vectors, "double")):
+        table = spark.createDataFrame(rows, "id bigint, vector array<bigint>").selectExpr(
+            "id", f"cast(vector as array<{kind}>) vector")
+        twice = table.union(table)
+        assert result(search(twice, twice.filter("id % 10 = 0"), 5)) == brute_force(rows, rows[::10], 5)
