@@ -1,11 +1,12 @@
 """Mixing sources to target weights with a low-discrepancy schedule.
 
-The mix is a sequence of 2**m equal slots.  Slot k sits at the van der Corput
-point of k (its bits reversed), and the cumulative target weights map that
-point to a source.  Any stretch of the sequence therefore holds each source
+The mix is a sequence of 2**m slots.  Slot k sits at the van der Corput point
+of k (its bits reversed).  Each source owns a run of points, as many as its
+target fills and at least one, so that no source is too small for the mix.  Any stretch of the sequence therefore holds each source
 close to its weight.  The slots of a source are ranked in order, and the slot
 of rank r takes the r-th block of the source's shuffled documents; blocks hold
-equal numbers of words and start over when a source is used up.
+equal numbers of words and start over when a source is used up.  The last
+block of a source ends at its target.
 
 Documents only move as ids and sizes.  The order inside a source comes from a
 hash, and running totals are built per hash range, so a source that holds most
@@ -41,13 +42,13 @@ def word_count(text: Column) -> Column:
 
 
 def source_targets(sized: DataFrame, weights: list[float], most: int) -> DataFrame:
-    """Per source: its words, its target and its share of the unit interval.
+    """Per source: its words and its target.
 
     Sources are ordered by code point, null last, and weigh ``weights`` in
     turn.  Targets share all words by weight but stop at ``most`` times the
     source's words; what they leave is shared again.  In order of words per
     weight, the sources that stop come first, so one pass of running sums
-    finds the final share.
+    finds the final share: the first that a source can give, and the largest.
     """
     sources = sized.groupBy(*_SOURCE).agg(F.sum("size").alias("source_size"))
     order, by_room = Window.orderBy(*_SOURCE), Window.orderBy("_room", *_SOURCE)
@@ -62,14 +63,19 @@ def source_targets(sized: DataFrame, weights: list[float], most: int) -> DataFra
               .withColumn("_limit", F.col("source_size") * most)
               .withColumn("_room", F.col("_limit") / F.col("_weight"))
               .withColumn("_level", level)
-              .withColumn("_level", F.min(F.when(F.col("_level") <= F.col("_room"), F.col("_level")))
+              .withColumn("_level", F.max(F.when(F.col("_level") <= F.col("_room"), F.col("_level")))
                           .over(everything)))
     target = F.least(F.col("_limit").cast("double"), F.coalesce("_level", "_room") * F.col("_weight"))
-    until = F.sum("target").over(order) / F.sum("target").over(everything)
-    return (shared.withColumn("target", target).withColumn("_until", until)
-            .select(*_SOURCE, "source_size", "target",
-                    F.coalesce(F.lag("_until").over(order), F.lit(0.0)).alias("_from"),
-                    F.coalesce("_until", F.lit(0.0)).alias("_until")))
+    return shared.withColumn("target", target).select(*_SOURCE, "source_size", "target")
+
+
+def source_slots(sources: DataFrame, block: float) -> DataFrame:
+    """Add the whole words that each source gives (``goal``) and its run of points, [``low``, ``high``)."""
+    goal = F.when(F.col("target") > 0, F.greatest(F.round("target"), F.lit(1.0))).otherwise(0.0)
+    high = F.sum("_slots").over(Window.orderBy(*_SOURCE).rowsBetween(Window.unboundedPreceding, 0))
+    return (sources.withColumn("goal", goal.cast("bigint"))
+            .withColumn("_slots", F.ceil(F.col("goal") / F.lit(block))).withColumn("high", high)
+            .withColumn("low", F.col("high") - F.col("_slots")).drop("_slots"))
 
 
 def _reversed(values: np.ndarray, bits: int) -> np.ndarray:
@@ -118,8 +124,8 @@ def mix_sources(docs: DataFrame, weights: list[float] = (1, 2, 3), most: int = 3
     the mix takes in which order: ``slot``, ``doc_id``, ``epoch`` (0 for the
     first time the source is read), ``first_word`` (from 0) and ``words``.
 
-    A source gives its target to within one block and no document is taken
-    more than ``most`` times.  The same input, weights and seed give the same
+    A source gives its target in whole words, at least one if it has any, and no
+    document is taken more than ``most`` times.  The same input, weights and seed give the same
     plan.  A null source is a source; a null or empty text has no words and is
     never taken.  Rows that repeat a ``doc_id`` are separate documents that
     end up side by side.  Other columns are ignored.
@@ -134,9 +140,11 @@ def mix_sources(docs: DataFrame, weights: list[float] = (1, 2, 3), most: int = 3
     source_targets(sized, list(weights), most).coalesce(1).write.parquet(f"{work}/sources")
     sources = spark.read.parquet(f"{work}/sources")
 
-    bits = max(1, (max(MIN_SLOTS, -(-words // BLOCK_WORDS)) - 1).bit_length())
-    slots, block = 1 << bits, max(words, 1) / (1 << bits)
-    low, high = (F.round(F.col(c) * slots).cast("bigint") for c in ("_from", "_until"))
+    # rounding up costs each source less than a slot, and its target less than a word
+    spare = sources.count() + 1
+    bits = (max(MIN_SLOTS, -(-words // BLOCK_WORDS), 2 * spare) - 1).bit_length()
+    block = (words + spare) / ((1 << bits) - spare)
+    sources = source_slots(sources, block)
 
     ranges = max(1, rows // RANGE_DOCS)
     placed = sized.filter("size > 0").withColumn("_at", F.xxhash64("doc_id", F.lit(seed)))
@@ -147,21 +155,21 @@ def mix_sources(docs: DataFrame, weights: list[float] = (1, 2, 3), most: int = 3
                .select(*_SOURCE, "_range", F.coalesce(F.sum("_sum").over(earlier), F.lit(0)).alias("_offset")))
     stream = (placed.withColumn("_start", F.sum("size").over(inside) - F.col("size"))
               .join(offsets, [*_SOURCE, "_range"]).join(sources, _SOURCE)
-              .withColumns({"low": low, "high": high})
               .withColumn("epoch", F.explode(F.sequence(F.lit(0), F.lit(most - 1))))
               .withColumn("_start", F.col("_start") + F.col("_offset") + F.col("epoch") * F.col("source_size"))
-              .withColumn("_end", F.col("_start") + F.col("size")))
+              .withColumn("_end", F.least(F.col("_start") + F.col("size"), "goal"))
+              .filter("_start < _end"))
     # block r holds the words [ceil(r * block), ceil((r + 1) * block)) of the repeated source
     first = F.floor(F.col("_start") / block)
-    last = F.least(F.floor((F.col("_end") - 1) / block), F.col("high") - F.col("low") - 1)
+    last = F.floor((F.col("_end") - 1) / block)
     cut = (stream.withColumns({"_first": F.greatest(first - 1, F.lit(0)), "_last": last})
-           .filter("_first <= _last").withColumn("rank", F.explode(F.sequence("_first", "_last")))
+           .withColumn("rank", F.explode(F.sequence("_first", "_last")))
            .withColumn("_a", F.greatest("_start", F.ceil(F.col("rank") * F.lit(block))))
            .withColumn("_b", F.least("_end", F.ceil((F.col("rank") + 1) * F.lit(block))))
            .filter("_a < _b")
            .select(*_SOURCE, "rank", "doc_id", "epoch", (F.col("_a") - F.col("_start")).alias("first_word"),
                    (F.col("_b") - F.col("_a")).alias("words")))
-    cells = (sources.withColumns({"low": low, "high": high}).filter("low < high")
+    cells = (sources.filter("low < high")
              .withColumn("point", F.explode(F.sequence(F.col("low"), F.col("high") - 1, F.lit(CELL))))
              .select(*_SOURCE, "low", "high", "point").repartition("point"))
     ranked = cells.mapInPandas(_schedule(bits), "missing boolean, name string, slot bigint, rank bigint")

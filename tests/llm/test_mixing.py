@@ -4,6 +4,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from tessera.llm import mixing
 from tessera.llm.mixing import _ranks, _reversed, mix_sources, mixed_documents
 
 
@@ -82,3 +83,14 @@ def test_mixed_texts(documents):
     words = [len(r.text.split()) for r in out if r.source == "x"]
     assert sum(words) in (5, 6) and max(words) == 3
     assert mixed_documents(docs.limit(0)).count() == 0
+
+
+def test_sources_smaller_than_a_slot_are_in_the_mix(documents, monkeypatch):
+    monkeypatch.setattr(mixing, "MIN_SLOTS", 2)
+    rows = [(i, " ".join(["w"] * 100), "large") for i in range(200)]
+    rows += [(1000 + i, "a b c", f"tiny {i}") for i in range(40)]
+    info, pieces = mix_sources(documents(rows, source="string"), weights=[1])
+    taken = {r.doc_id: r.words for r in pieces.groupBy("doc_id").agg(F.sum("words").alias("words")).collect()}
+    assert all(taken[1000 + i] == 9 for i in range(40))
+    assert sum(taken.values()) == 200 * 100 + 40 * 3
+    assert len({r.slot for r in pieces.collect()}) < 200
