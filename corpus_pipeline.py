@@ -14,6 +14,7 @@ from tessera.llm.near_copies import near_copies
 from tessera.llm.packing import pack_documents
 from tessera.llm.queries import TOXIC, training_labels
 from tessera.llm.repeats import remove_repeats
+from tessera.llm.rows import numbered_rows
 from tessera.llm.toxicity import fit_toxicity, score_toxicity
 from tessera.session import scratch_dir
 
@@ -25,9 +26,18 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """One document, the one with the smallest id, of each class of near copies."""
-    first = near_copies(docs).filter("doc_id = class_id").select("doc_id").distinct()
-    return docs.join(first, "doc_id").select(*docs.columns)
+    """One row, the one with the smallest id, of each class of near copies.
+
+    Rows without an id come last in their class, and of rows that repeat an id
+    and a text one stays.
+    """
+    rows = numbered_rows(docs)
+    classes = near_copies(rows.select(F.col("row_id").alias("doc_id"), "row.text"))
+    ids = rows.select("row_id", F.col("row.doc_id").alias("id"))
+    order = F.struct(F.isnull("id").alias("missing"), "id", "row_id")
+    first = (classes.withColumnRenamed("doc_id", "row_id").join(ids, "row_id")
+             .groupBy("class_id").agg(F.min(order).alias("first")).select("first.row_id"))
+    return rows.join(first, "row_id").select("row.*")
 
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -22,6 +22,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tessera.llm.rows import numbered_rows
 from tessera.session import scratch_dir
 
 WORD = r"[^\x20\x09-\x0D]+"
@@ -115,24 +116,28 @@ def _schedule(bits: int):
 
 
 def mix_sources(docs: DataFrame, weights: list[float] = (1, 2, 3), most: int = 3,
-                seed: int = 0) -> tuple[DataFrame, DataFrame]:
+                seed: int = 0, row_id: Column | None = None) -> tuple[DataFrame, DataFrame]:
     """Plan a mix of all ``docs``; returns (documents, pieces).
 
-    ``docs`` needs ``doc_id`` (bigint, unique), ``text`` and ``source``.
-    ``documents`` has ``doc_id``, ``size`` (its words), ``source_size`` and
+    ``docs`` needs ``doc_id`` (bigint), ``text`` and ``source``.  Both results
+    name rows by ``row_id``, a unique bigint that the caller can give.
+    ``documents`` has ``row_id``, ``doc_id``, ``size`` (its words), ``source_size`` and
     ``target`` (words its source has, and is to give).  ``pieces`` says what
-    the mix takes in which order: ``slot``, ``doc_id``, ``epoch`` (0 for the
+    the mix takes in which order: ``slot``, ``row_id``, ``doc_id``, ``epoch`` (0 for the
     first time the source is read), ``first_word`` (from 0) and ``words``.
 
     A source gives its target in whole words, at least one if it has any, and no
     document is taken more than ``most`` times.  The same input, weights and seed give the same
     plan.  A null source is a source; a null or empty text has no words and is
-    never taken.  Rows that repeat a ``doc_id`` are separate documents that
-    end up side by side.  Other columns are ignored.
+    never taken.  Rows without a ``doc_id`` are documents too, and rows that
+    repeat one are separate documents that end up side by side.  Other columns are ignored.
     """
     spark = docs.sparkSession
     work = scratch_dir(spark, "mix")
-    (docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.isnull("source").alias("missing"),
+    key = F.col("doc_id").cast("bigint")
+    (docs.select((F.monotonically_increasing_id() if row_id is None else row_id).alias("row_id"),
+                 key.alias("doc_id"), F.isnull("source").alias("missing"),
+                 F.xxhash64(key, F.when(key.isNull(), F.col("text")), F.lit(seed)).alias("_at"),
                  F.coalesce("source", F.lit("")).alias("name"), word_count(F.col("text")).alias("size"))
      .write.parquet(f"{work}/sized"))
     sized = spark.read.parquet(f"{work}/sized")
@@ -147,9 +152,9 @@ def mix_sources(docs: DataFrame, weights: list[float] = (1, 2, 3), most: int = 3
     sources = source_slots(sources, block)
 
     ranges = max(1, rows // RANGE_DOCS)
-    placed = sized.filter("size > 0").withColumn("_at", F.xxhash64("doc_id", F.lit(seed)))
-    placed = placed.withColumn("_range", F.pmod(F.shiftright("_at", 20), F.lit(ranges)))
-    inside = Window.partitionBy(*_SOURCE, "_range").orderBy("_at", "doc_id", "size")
+    placed = (sized.filter("size > 0")
+              .withColumn("_range", F.pmod(F.shiftright("_at", 20), F.lit(ranges))))
+    inside = Window.partitionBy(*_SOURCE, "_range").orderBy("_at", "doc_id", "size", "row_id")
     earlier = Window.partitionBy(*_SOURCE).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
     offsets = (placed.groupBy(*_SOURCE, "_range").agg(F.sum("size").alias("_sum"))
                .select(*_SOURCE, "_range", F.coalesce(F.sum("_sum").over(earlier), F.lit(0)).alias("_offset")))
@@ -167,7 +172,7 @@ def mix_sources(docs: DataFrame, weights: list[float] = (1, 2, 3), most: int = 3
            .withColumn("_a", F.greatest("_start", F.ceil(F.col("rank") * F.lit(block))))
            .withColumn("_b", F.least("_end", F.ceil((F.col("rank") + 1) * F.lit(block))))
            .filter("_a < _b")
-           .select(*_SOURCE, "rank", "doc_id", "epoch", (F.col("_a") - F.col("_start")).alias("first_word"),
+           .select(*_SOURCE, "rank", "row_id", "doc_id", "epoch", (F.col("_a") - F.col("_start")).alias("first_word"),
                    (F.col("_b") - F.col("_a")).alias("words")))
     cells = (sources.filter("low < high")
              .withColumn("point", F.explode(F.sequence(F.col("low"), F.col("high") - 1, F.lit(CELL))))
@@ -175,8 +180,8 @@ def mix_sources(docs: DataFrame, weights: list[float] = (1, 2, 3), most: int = 3
     ranked = cells.mapInPandas(_schedule(bits), "missing boolean, name string, slot bigint, rank bigint")
     # both sides grow with the corpus, but Spark takes the schedule for as small as its cells
     pieces = (ranked.hint("merge").join(cut, [*_SOURCE, "rank"])
-              .select("slot", "doc_id", "epoch", "first_word", "words"))
-    documents = sized.join(sources, _SOURCE).select("doc_id", "size", "source_size", "target")
+              .select("slot", "row_id", "doc_id", "epoch", "first_word", "words"))
+    documents = sized.join(sources, _SOURCE).select("row_id", "doc_id", "size", "source_size", "target")
     return documents, pieces
 
 
@@ -187,11 +192,12 @@ def mixed_documents(docs: DataFrame, **plan) -> DataFrame:
     source stops inside a document, the text is the words taken, joined by one
     space.
     """
-    _, pieces = mix_sources(docs, **plan)
-    taken = (pieces.groupBy("doc_id", "epoch")
+    rows = numbered_rows(docs)
+    _, pieces = mix_sources(rows.select("row_id", "row.doc_id", "row.text", "row.source"),
+                            row_id=F.col("row_id"), **plan)
+    taken = (pieces.groupBy("row_id", "epoch")
              .agg(F.min("first_word").alias("first_word"), F.sum("words").alias("words")))
-    held = docs.select(F.col("doc_id").cast("bigint").alias("key"), F.struct("*").alias("row"))
-    joined = held.join(taken, F.col("key") == F.col("doc_id"))
+    joined = rows.join(taken, "row_id")
     text = F.col("row.text")
     words = F.regexp_extract_all(text, F.lit(f"({WORD})"), F.lit(1))
     part = F.concat_ws(" ", F.slice(words, F.col("first_word").cast("int") + 1, F.col("words").cast("int")))

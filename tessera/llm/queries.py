@@ -51,8 +51,8 @@ def near_copy_classes(spark: SparkSession, folder: str) -> DataFrame:
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     """How many words the mix takes from every document, and what its source is to give."""
     documents, pieces = mix_sources(read(spark, folder, "documents"))
-    taken = pieces.groupBy("doc_id").agg(F.sum("words").alias("taken"))
-    return (documents.join(taken, "doc_id", "left")
+    taken = pieces.groupBy("row_id").agg(F.sum("words").alias("taken"))
+    return (documents.join(taken, "row_id", "left")
             .select("doc_id", "size", "source_size", "target",
                     F.coalesce("taken", F.lit(0)).cast("bigint").alias("taken")))
 
