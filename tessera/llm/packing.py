@@ -3,8 +3,8 @@
 Documents are dealt by a hash of their id into shards of a few megabytes, and
 each shard is packed on its own: largest pieces first, each into the bin with
 the least sufficient room.  Two pieces conflict when they come from the same
-source or are copies of each other.  Bins carry one bitmap of their sources
-and one of their copy clusters.  From the tightest bin that is large enough,
+source or are copies or near copies of each other.  Bins carry one bitmap each
+of their sources, their texts and their classes of near copies.  From the tightest bin that is large enough,
 the search moves on to roomier ones until it finds one without a conflict.
 """
 
@@ -15,6 +15,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tessera.llm.near_copies import near_copies
+from tessera.llm.rows import numbered_rows
 from tessera.llm.words import mix, spans, word_hashes
 
 #: Words per bin, and text bytes per shard.
@@ -88,7 +90,8 @@ def _pack_shard(capacity: int):
         source = table.column("source").combine_chunks().dictionary_encode()
         source = source.combine_chunks() if isinstance(source, pa.ChunkedArray) else source
         source = source.indices.fill_null(-1).to_numpy(zero_copy_only=False).astype(np.int64)
-        bins = best_fit(sizes, [source[row], copies.astype(np.int64)[row]], capacity)
+        near = table.column("class_id").to_numpy()
+        bins = best_fit(sizes, [source[row], copies.astype(np.int64)[row], near[row]], capacity)
 
         # a piece runs up to the next one, so that the pieces of a text add up to it
         lengths = np.array([len(t.encode()) for t in table.column("text").to_pylist()], np.int64)
@@ -119,14 +122,18 @@ def pack_documents(docs: DataFrame, capacity: int = CAPACITY) -> DataFrame:
     ``text``.  A document longer than a bin is cut into full pieces and a rest;
     its pieces, in order, add up to the exact text.
 
-    A bin never holds two pieces of one source or two copies of one text
-    (equal word sequences).  Documents without a source conflict only as
-    copies.  A null text or one without words is in no bin.  Equal rows are
+    A bin never holds two pieces of one source, two copies of one text (equal
+    word sequences) or two documents of one class of near copies.  Documents
+    without a source conflict only as copies.  A null text or one without words is in no bin.  Equal rows are
     packed as often as they occur.  Other columns are ignored.
     """
     total = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     shards = max(1, -(-total // SHARD_BYTES))
     shard = F.pmod(F.xxhash64("doc_id"), F.lit(shards)).cast("bigint")
-    return (docs.filter("text is not null")
-            .select(shard.alias("shard"), F.col("doc_id").cast("bigint").alias("doc_id"), "text", "source")
+    rows = numbered_rows(docs.filter("text is not null").select("doc_id", "text", "source"))
+    classes = (near_copies(rows.select(F.col("row_id").alias("doc_id"), "row.text"))
+               .select(F.col("doc_id").alias("row_id"), "class_id"))
+    return (rows.join(classes, "row_id").select("row.*", "class_id")
+            .select(shard.alias("shard"), F.col("doc_id").cast("bigint").alias("doc_id"), "text", "source",
+                    "class_id")
             .groupBy("shard").applyInArrow(_pack_shard(capacity), _BIN))

@@ -56,3 +56,11 @@ def test_round_trip_and_conflicts(documents):
 
 def test_empty_table(documents):
     assert pack_documents(documents([], source="string")).count() == 0
+
+
+def test_near_copies_never_share_a_bin(documents):
+    words = [f"w{i}" for i in range(100)]
+    rows = [(1, " ".join(words), "s"), (2, " ".join([*words[:-1], "other"]), "t"),
+            (3, " ".join(["first", *words[1:]]), None), (4, " ".join(reversed(words)), None)]
+    bins = [{p.doc_id for p in r.pieces} for r in pack_documents(documents(rows, source="string")).collect()]
+    assert len(bins) == 3 and all(len(b & {1, 2, 3}) == 1 for b in bins)
