@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tessera.llm.bpe import decode_ids, encode_texts
 from tessera.llm.exact_search import top_products
 from tessera.llm.language import fit_languages, identify_languages
+from tessera.llm.lexical import rank_documents
 from tessera.llm.mixing import mix_sources
 from tessera.llm.near_copies import near_copies
 from tessera.llm.near_search import nearest_vectors
@@ -101,3 +105,17 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
 def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Verdict on every page's URL by rules, and by learnt path templates where none fits."""
     return judge_urls(read(spark, folder, "pages"), URL_RULES)
+
+
+def document_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """Digests of every document's tokens, and of the text that they decode to."""
+    tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    encoded = encode_texts(read(spark, folder, "documents").select("doc_id", "text"), tokenizer)
+    return decode_ids(encoded, tokenizer).select(
+        "doc_id", F.size("ids").cast("bigint").alias("n_tokens"), "ids_sha256",
+        F.sha2("text", 256).alias("decoded_sha256"))
+
+
+def benchmark_matches(spark: SparkSession, folder: str) -> DataFrame:
+    """The 10 documents closest to each benchmark item by the terms they share."""
+    return rank_documents(read(spark, folder, "documents"), read(spark, folder, "benchmark"), 10)
