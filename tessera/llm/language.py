@@ -13,7 +13,7 @@ from itertools import combinations
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tessera.llm.words import buffer, slices
@@ -25,7 +25,7 @@ FAMILIES = {
     "slavic": ["ru", "uk", "be", "pl", "cs", "sk", "bg", "sr", "hr", "sl"],
 }
 FEATURES = 1 << 12
-#: Documents that the machines are fitted on, about equally many per language.
+#: Most documents that the machines are fitted on, equally many per language.
 SAMPLE = 4000
 UNKNOWN = "und"
 #: Shares of trigrams are small; machines see them times this.
@@ -37,11 +37,18 @@ def family(lang: str) -> str:
 
 
 def _trigrams(column) -> tuple[np.ndarray, np.ndarray]:
-    """(feature of the three bytes up to each byte, offsets of the rows); A-Z count as a-z."""
+    """(feature of the three bytes up to each byte, offsets of the rows); A-Z count as a-z.
+
+    Every row is read as if two spaces came before it.
+    """
     data, offsets = buffer(column)
     low = np.where((data >= 65) & (data <= 90), data + np.uint8(32), data).astype(np.uint32)
-    low = np.concatenate([np.full(2, 32, np.uint32), low])
-    code = (low[:-2] << np.uint32(16) | low[1:-1] << np.uint32(8) | low[2:]) * np.uint32(0x9E3779B1)
+    before = np.concatenate([np.full(2, 32, np.uint32), low])
+    first, second = before[:-2].copy(), before[1:-1].copy()
+    starts = offsets[:-1][np.diff(offsets) > 0]
+    second[starts] = first[starts] = 32
+    first[offsets[:-1][np.diff(offsets) > 1] + 1] = 32
+    code = (first << np.uint32(16) | second << np.uint32(8) | low) * np.uint32(0x9E3779B1)
     return code >> np.uint32(20), offsets
 
 
@@ -107,17 +114,22 @@ def _shares(batches):
 def fit_languages(docs: DataFrame) -> LanguageModel | None:
     """Learn from ``text`` and ``lang`` of ``docs``; rows where either is null are left out.
 
-    A hash of the text draws about SAMPLE documents in all, equally many per
-    language.  Returns None if there is no labelled text.
+    The sample has at most SAMPLE different texts, drawn by a hash and equally
+    many per language (one at least).  Returns None if there is no labelled text.
     """
     known = docs.filter("lang is not null and length(text) > 0").select("text", "lang")
-    counts = {r["lang"]: r["count"] for r in known.groupBy("lang").count().collect()}
+    texts = known.groupBy("lang").agg(F.approx_count_distinct("text").alias("texts"))
+    counts = {r["lang"]: r["texts"] for r in texts.collect()}
     if not counts:
         return None
-    share = F.create_map(*[F.lit(v) for lang, n in counts.items()
-                           for v in (lang, SAMPLE / len(counts) / n)])[F.col("lang")]
-    drawn = F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < share * 1_000_000
-    rows = known.filter(drawn).mapInArrow(_shares, "lang string, shares binary").toPandas()
+    most = max(1, SAMPLE // len(counts))
+    # draw twice as many as needed, then cut to the exact number
+    share = F.create_map(*[F.lit(v) for lang, n in counts.items() for v in (lang, 2 * most / n)])[F.col("lang")]
+    place = F.xxhash64("text")
+    drawn = known.filter(F.pmod(place, F.lit(1 << 40)) < share * (1 << 40)).distinct()
+    first = Window.partitionBy("lang").orderBy(place, "text")
+    drawn = drawn.withColumn("_place", F.row_number().over(first)).filter(F.col("_place") <= most)
+    rows = drawn.select("text", "lang").mapInArrow(_shares, "lang string, shares binary").toPandas()
     rows = rows.sort_values(["lang", "shares"])
     langs, shares = rows["lang"].to_numpy(), b"".join(rows.pop("shares"))
     return LanguageModel(np.frombuffer(shares, np.float32).reshape(-1, FEATURES) * np.float32(_SCALE), langs)
