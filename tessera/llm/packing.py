@@ -1,11 +1,15 @@
 """Best-fit packing of documents into training sequences of equal capacity.
 
-Documents are dealt by a hash of their id into shards of a few megabytes, and
-each shard is packed on its own: largest pieces first, each into the bin with
-the least sufficient room.  Two pieces conflict when they come from the same
-source or are copies or near copies of each other.  Bins carry one bitmap each
-of their sources, their texts and their classes of near copies.  From the tightest bin that is large enough,
-the search moves on to roomier ones until it finds one without a conflict.
+Documents are dealt by a hash of their id and text into shards of a few
+megabytes, and each shard is packed on its own: largest pieces first, each into
+the bin with the least sufficient room.  Two pieces conflict when they come from
+the same source or are copies or near copies of each other.  Bins carry one
+bitmap each of their sources, their texts and their classes of near copies.
+From the tightest bin that is large enough, the search moves on to roomier ones
+until it finds one without a conflict.
+
+The same hash names a document in the search for near copies.  Classes reach
+the shards by it, so texts are dealt out once and never stored again.
 """
 
 from __future__ import annotations
@@ -16,7 +20,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tessera.llm.near_copies import near_copies
-from tessera.llm.rows import numbered_rows
 from tessera.llm.words import mix, spans, word_hashes
 
 #: Words per bin, and text bytes per shard.
@@ -75,7 +78,7 @@ def best_fit(sizes: np.ndarray, conflicts: list[np.ndarray], capacity: int) -> n
 
 
 def _pack_shard(capacity: int):
-    def pack(key, table):
+    def pack(key, table, classes):
         table = table.sort_by([("doc_id", "ascending"), ("text", "ascending")])
         data, starts, ends, first = spans(table.column("text"))
         counts = np.diff(first)
@@ -90,7 +93,10 @@ def _pack_shard(capacity: int):
         source = table.column("source").combine_chunks().dictionary_encode()
         source = source.combine_chunks() if isinstance(source, pa.ChunkedArray) else source
         source = source.indices.fill_null(-1).to_numpy(zero_copy_only=False).astype(np.int64)
-        near = table.column("class_id").to_numpy()
+        classes = classes.sort_by("name")
+        near = classes.column("class_id").to_numpy()[
+            np.searchsorted(classes.column("name").to_numpy(), table.column("name").to_numpy())]
+        near = np.unique(near, return_inverse=True)[1]
         bins = best_fit(sizes, [source[row], copies.astype(np.int64)[row], near[row]], capacity)
 
         # a piece runs up to the next one, so that the pieces of a text add up to it
@@ -124,16 +130,17 @@ def pack_documents(docs: DataFrame, capacity: int = CAPACITY) -> DataFrame:
 
     A bin never holds two pieces of one source, two copies of one text (equal
     word sequences) or two documents of one class of near copies.  Documents
-    without a source conflict only as copies.  A null text or one without words is in no bin.  Equal rows are
-    packed as often as they occur.  Other columns are ignored.
+    without a source conflict only as copies.  A null text or one without words
+    is in no bin.  Equal rows are packed as often as they occur.  Other columns
+    are ignored.
     """
     total = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     shards = max(1, -(-total // SHARD_BYTES))
-    shard = F.pmod(F.xxhash64("doc_id"), F.lit(shards)).cast("bigint")
-    rows = numbered_rows(docs.filter("text is not null").select("doc_id", "text", "source"))
-    classes = (near_copies(rows.select(F.col("row_id").alias("doc_id"), "row.text"))
-               .select(F.col("doc_id").alias("row_id"), "class_id"))
-    return (rows.join(classes, "row_id").select("row.*", "class_id")
-            .select(shard.alias("shard"), F.col("doc_id").cast("bigint").alias("doc_id"), "text", "source",
-                    "class_id")
-            .groupBy("shard").applyInArrow(_pack_shard(capacity), _BIN))
+    shard = F.pmod(F.col("name"), F.lit(shards)).cast("bigint").alias("shard")
+    rows = (docs.filter("text is not null")
+            .select(F.xxhash64("doc_id", "text").alias("name"), F.col("doc_id").cast("bigint").alias("doc_id"),
+                    "text", "source"))
+    classes = (near_copies(rows.select(F.col("name").alias("doc_id"), "text"))
+               .groupBy(F.col("doc_id").alias("name")).agg(F.min("class_id").alias("class_id")))
+    return (rows.select(shard, "*").groupBy("shard").cogroup(classes.select(shard, "*").groupBy("shard"))
+            .applyInArrow(_pack_shard(capacity), _BIN))

@@ -64,3 +64,12 @@ def test_near_copies_never_share_a_bin(documents):
             (3, " ".join(["first", *words[1:]]), None), (4, " ".join(reversed(words)), None)]
     bins = [{p.doc_id for p in r.pieces} for r in pack_documents(documents(rows, source="string")).collect()]
     assert len(bins) == 3 and all(len(b & {1, 2, 3}) == 1 for b in bins)
+
+
+def test_repeated_rows_and_missing_ids_are_all_packed(documents):
+    rows = [(None, "a text without an id", "s"), (None, "another one", "s"), (7, "twice the same", "t"),
+            (7, "twice the same", "t"), (7, "and other words", None)]
+    bins = pack_documents(documents(rows, source="string")).collect()
+    assert sorted(((p.doc_id, p.text) for r in bins for p in r.pieces), key=str) == sorted(
+        ((i, t) for i, t, _ in rows), key=str)
+    assert all(len({p.text for p in r.pieces}) == len(r.pieces) for r in bins)
