@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tessera.operators.failures import failure_groups, repair_plan
 from tessera.operators.graph import rig_components as rigs
 from tessera.operators.models import completion_probability, delay_profile
 from tessera.operators.sketches import delay_quantiles, heavy_hitters
@@ -33,3 +34,13 @@ def completion_probability_model(spark: SparkSession, folder: str) -> DataFrame:
 def arrival_delay_model(spark: SparkSession, folder: str) -> DataFrame:
     """Per camera and hour of day: delay percentiles, suggested deadline and alert level."""
     return delay_profile(read_arrivals(spark, folder))
+
+
+def camera_failure_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Cameras that fail in the same frames, which points at a cable, switch or site they share."""
+    return failure_groups(read_requests(spark, folder), read_arrivals(spark, folder))
+
+
+def camera_repair_plan(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 cameras whose repair would have completed the most requests, in order."""
+    return repair_plan(read_requests(spark, folder), read_arrivals(spark, folder))
