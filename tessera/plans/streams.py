@@ -12,6 +12,7 @@ from tessera.session import scratch_dir
 from tessera.sources.feeds import read_arrivals, read_requests
 from tessera.streaming import jobs, monitor
 from tessera.streaming.alerts import read_alerts, start_alerts
+from tessera.streaming.corrections import read_corrections, run_correction_job
 from tessera.streaming.release import read_releases
 from tessera.streaming.sources import run_bounded, stream_arrivals, stream_requests, tag_feeds
 
@@ -144,3 +145,10 @@ def camera_lateness_alerts(spark: SparkSession, folder: str) -> DataFrame:
     stream = stream_arrivals(spark, feed_locations(folder)[1]).filter(F.col("ts") >= F.lit(since))
     run_bounded(start_alerts(stream, f"{work}/levels", work))
     return read_alerts(spark, work)
+
+
+def stream_late_corrections(spark: SparkSession, folder: str) -> DataFrame:
+    """What late rows change in the outcomes that were reported when their frames closed."""
+    work = scratch_dir(spark, "correction-job")
+    run_correction_job(spark, *feed_locations(folder), work)
+    return read_corrections(spark, work)
