@@ -48,7 +48,8 @@ def completion_probability(requests: DataFrame, arrivals: DataFrame,
     smoothed in-time completion rate, the sum of log in-time delivery rates
     of its needed cameras (the chance that all arrive if they were
     independent) and the log of its camera count.  A distributed logistic
-    regression combines them.  Columns: ts, cube_id, p.
+    regression combines them.  Columns: ts, cube_id, p; no rows if there is
+    nothing to learn from.
     """
     labelled = labelled_requests(requests, arrivals, ttl_minutes)
     horizon = (requests.select("ts").union(arrivals.select("ts"))
@@ -91,6 +92,8 @@ def completion_probability(requests: DataFrame, arrivals: DataFrame,
                                           F.col("_prior"))).alias("cube_logit"),
                         F.coalesce("cam_log_all", F.lit(0.0)).alias("cam_log_all"),
                         F.log(F.col("required").cast("double")).alias("log_required")))
+    if features.filter("_train").isEmpty():
+        return features.filter("false").select("ts", "cube_id", F.lit(0.0).alias("p"))
     assembler = VectorAssembler(inputCols=["cube_logit", "cam_log_all", "log_required"],
                                 outputCol="features")
     model = Pipeline(stages=[assembler, LogisticRegression(maxIter=50, regParam=1e-4)]) \

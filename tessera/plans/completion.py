@@ -140,7 +140,6 @@ def routed_outcomes(spark: SparkSession, folder: str,
     from tessera.session import scratch_dir
     from tessera.sources import sinks
     out = f"{scratch_dir(spark, 'routed-outcomes')}/outcomes"
-    columns = ["kind", "ts", "cube_id", "cam_id", "remaining"]
-    sinks.write_partitioned(R.outcomes(*_feeds(spark, folder), ttl_minutes=ttl_minutes)
-                            .select(*columns), out, "kind")
-    return sinks.read_partitioned(spark, out, columns)
+    outcomes = R.outcomes(*_feeds(spark, folder), ttl_minutes=ttl_minutes)
+    sinks.write_partitioned(outcomes, out, "kind")
+    return sinks.read_partitioned(spark, out, outcomes.schema)

@@ -149,9 +149,9 @@ def run_text_deadline_job(spark: SparkSession, request_location: str, arrival_lo
     """End-to-end deadline job: outcomes written partitioned by kind."""
     req = read_feed(spark, request_location, "request_lines", source)
     arr = read_feed(spark, arrival_location, "arrival_lines", source)
-    sinks.write_partitioned(text_deadline_outcomes(req, arr, ttl_minutes, mode, quarantine),
-                            output, "kind")
-    return sinks.read_partitioned(spark, output, OUTCOME_COLUMNS)
+    outcomes = text_deadline_outcomes(req, arr, ttl_minutes, mode, quarantine)
+    sinks.write_partitioned(outcomes, output, "kind")
+    return sinks.read_partitioned(spark, output, outcomes.schema)
 
 
 def text_completion_job(spark: SparkSession, folder: str) -> DataFrame:

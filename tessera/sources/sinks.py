@@ -18,9 +18,9 @@ def write_partitioned(df: DataFrame, path: str, by: str = "kind") -> None:
     df.write.mode("errorifexists").partitionBy(by).parquet(path)
 
 
-def read_partitioned(spark: SparkSession, path: str, columns: list[str]) -> DataFrame:
-    """Read a table written by :func:`write_partitioned`, in ``columns`` order."""
-    return spark.read.parquet(path).select(*columns)
+def read_partitioned(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """Read a table of ``schema`` written by :func:`write_partitioned`; it may have no rows and so no files."""
+    return spark.read.schema(schema).parquet(path).select(*schema.fieldNames())
 
 
 def _completed(spark: SparkSession, folder: str) -> list[str]:

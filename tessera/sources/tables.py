@@ -35,7 +35,7 @@ def _with_date(df: DataFrame) -> DataFrame:
 def _stage(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
     path = f"{scratch_dir(spark, name)}/rows"
     df.write.parquet(path)
-    return spark.read.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 def append_new_rows(spark: SparkSession, rows: DataFrame, path: str,
@@ -81,6 +81,13 @@ def read_ingested(spark: SparkSession, out: str) -> DataFrame:
 
 
 STATUS_COLUMNS = ["ts", "cube_id", "seq", "cameras", "required", "remaining", "status"]
+STATUS_SCHEMA = ("ts timestamp, cube_id string, seq bigint, cameras array<string>, required bigint, "
+                 f"remaining bigint, status string, version int, {DATE} date")
+
+
+def _frames_of(table: DataFrame, frames: DataFrame, dates: list) -> DataFrame:
+    """Rows of the given frame times, read from the folders of their dates."""
+    return table.filter(F.col(DATE).isin(dates)).join(frames, "ts", "left_semi").drop(DATE)
 
 
 def merge_status(spark: SparkSession, table: str, requests: DataFrame,
@@ -96,6 +103,7 @@ def merge_status(spark: SparkSession, table: str, requests: DataFrame,
     input differently gives the same status.
     """
     frames = requests.select("ts").union(arrivals.select("ts")).distinct()
+    dates = [row[DATE] for row in _with_date(frames).select(DATE).distinct().collect()]
     req = append_new_rows(spark, requests.select(*REQUEST_SCHEMA.fieldNames()),
                           f"{table}/requests", REQUEST_SCHEMA)
     arr = append_new_rows(spark, arrivals.select(*ARRIVAL_SCHEMA.fieldNames()),
@@ -104,16 +112,12 @@ def merge_status(spark: SparkSession, table: str, requests: DataFrame,
         return
     version = 1
     if path_exists(spark, f"{table}/status"):
-        version += spark.read.parquet(f"{table}/status").agg(F.max("version")).first()[0] or 0
-    all_req = (spark.read.schema(_dated(REQUEST_SCHEMA)).parquet(f"{table}/requests")
-               .join(frames, "ts", "left_semi"))
+        version += (spark.read.schema(STATUS_SCHEMA).parquet(f"{table}/status")
+                    .agg(F.max("version")).first()[0] or 0)
+    all_req = _frames_of(spark.read.schema(_dated(REQUEST_SCHEMA)).parquet(f"{table}/requests"), frames, dates)
     if path_exists(spark, f"{table}/arrivals"):
-        all_arr = (spark.read.schema(_dated(ARRIVAL_SCHEMA)).parquet(f"{table}/arrivals")
-                   .join(frames, "ts", "left_semi"))
-    else:
-        all_arr = arr
-    status = request_status(current_requests(all_req.drop(DATE)),
-                            arrival_presence(all_arr.drop(DATE)))
+        arr = spark.read.schema(_dated(ARRIVAL_SCHEMA)).parquet(f"{table}/arrivals")
+    status = request_status(current_requests(all_req), arrival_presence(_frames_of(arr, frames, dates)))
     (_with_date(status.select(*STATUS_COLUMNS)).withColumn("version", F.lit(version))
      .write.mode("append").partitionBy(DATE).parquet(f"{table}/status"))
 
@@ -122,6 +126,6 @@ def read_status(spark: SparkSession, table: str) -> DataFrame:
     """The merged status table: the newest version of every (ts, cube_id)."""
     cols = [c for c in STATUS_COLUMNS if c not in ("ts", "cube_id")]
     newest = F.max_by(F.struct(*cols), "version")
-    return (spark.read.parquet(f"{table}/status").groupBy("ts", "cube_id")
+    return (spark.read.schema(STATUS_SCHEMA).parquet(f"{table}/status").groupBy("ts", "cube_id")
             .agg(newest.alias("_s"))
             .select("ts", "cube_id", *[F.col(f"_s.{c}").alias(c) for c in cols]))

@@ -22,6 +22,8 @@ from tessera.sources.sinks import committed, write_attempt
 from tessera.streaming.sources import path_exists
 
 HOUR_KEY = "hour_key"
+#: The key table; its folders are named by ``hour_key``.
+KEY_SCHEMA = "feed string, hour timestamp, metric string, key string, late boolean, hour_key string"
 COUNT_COLUMNS = ["feed", "hour", "rows", "frames", "ids", "late_rows"]
 
 
@@ -55,7 +57,7 @@ def merge_hourly_batch(batch: DataFrame, batch_id: int, table: str,
     keys_path = f"{table}/keys"
     if path_exists(spark, keys_path):
         hours = new.select(HOUR_KEY).distinct()
-        old = (spark.read.parquet(keys_path).join(F.broadcast(hours), HOUR_KEY, "left_semi")
+        old = (spark.read.schema(KEY_SCHEMA).parquet(keys_path).join(F.broadcast(hours), HOUR_KEY, "left_semi")
                .select("feed", "hour", "metric", "key", "late"))
         # keep keys not seen yet, and keys that turn late (read_hourly_counts takes the max)
         seen = (old.groupBy("feed", "hour", "metric", "key")
@@ -77,7 +79,7 @@ def start_hourly_counts(rows: DataFrame, table: str, checkpoint: str,
 
 def read_hourly_counts(spark: SparkSession, table: str) -> DataFrame:
     """Exact per-hour counts from the key table (copies of a key count once)."""
-    keys = (spark.read.parquet(f"{table}/keys")
+    keys = (spark.read.schema(KEY_SCHEMA).parquet(f"{table}/keys")
             .groupBy("feed", "hour", "metric", "key").agg(F.max("late").alias("late")))
     return (keys.groupBy("feed", "hour")
             .agg(F.count(F.when(F.col("metric") == "rows", 1)).cast("bigint").alias("rows"),
