@@ -13,6 +13,7 @@ from tessera.sources.feeds import read_arrivals, read_requests
 from tessera.streaming import jobs, monitor
 from tessera.streaming.alerts import read_alerts, start_alerts
 from tessera.streaming.corrections import read_corrections, run_correction_job
+from tessera.streaming.own_deadline import learn_delays, read_told, start_telling, tell_remaining
 from tessera.streaming.release import read_releases
 from tessera.streaming.sources import run_bounded, stream_arrivals, stream_requests, tag_feeds
 
@@ -135,12 +136,17 @@ def stream_continuous_deadline_job(spark: SparkSession, folder: str) -> DataFram
                     .alias("remaining")))
 
 
+def _scored_since(arrivals: DataFrame) -> dt.datetime | None:
+    """Start of the last two days of arrivals; what came before is for learning."""
+    last = arrivals.agg(F.max("ts")).first()[0]
+    return last and last - dt.timedelta(hours=SCORING_HOURS)
+
+
 def camera_lateness_alerts(spark: SparkSession, folder: str) -> DataFrame:
     """Arrivals of the last two days that were slower than their camera's earlier ones let expect."""
     work = scratch_dir(spark, "lateness-alerts")
     arrivals = read_arrivals(spark, folder)
-    last = arrivals.agg(F.max("ts")).first()[0]
-    since = last and last - dt.timedelta(hours=SCORING_HOURS)
+    since = _scored_since(arrivals)
     delay_levels(arrivals.filter(F.col("ts") < F.lit(since))).write.parquet(f"{work}/levels")
     stream = stream_arrivals(spark, feed_locations(folder)[1]).filter(F.col("ts") >= F.lit(since))
     run_bounded(start_alerts(stream, f"{work}/levels", work))
@@ -152,3 +158,16 @@ def stream_late_corrections(spark: SparkSession, folder: str) -> DataFrame:
     work = scratch_dir(spark, "correction-job")
     run_correction_job(spark, *feed_locations(folder), work)
     return read_corrections(spark, work)
+
+
+def stream_own_deadline_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Requests of the last two days, each told by a deadline learnt from its cameras' earlier delays."""
+    work = scratch_dir(spark, "own-deadline-job")
+    arrivals = read_arrivals(spark, folder)
+    since = F.lit(_scored_since(arrivals)).cast("timestamp")
+    learn_delays(arrivals.filter(F.col("ts") < since)).write.parquet(f"{work}/levels")
+    req_dir, arr_dir = feed_locations(folder)
+    rows = tag_feeds(stream_requests(spark, req_dir), stream_arrivals(spark, arr_dir)).filter(F.col("ts") >= since)
+    run_bounded(start_telling(rows, f"{work}/levels", work))
+    tell_remaining(spark, work)
+    return read_told(spark, work)
