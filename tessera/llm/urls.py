@@ -2,10 +2,13 @@
 
 The tree groups the paths of a host by template.  Numbers and other segments
 that vary freely become ``*``.  URLs that a rule decides are the labels.  Each
-node of the tree knows how many labelled URLs below it are blocked; a branch
-that does not differ from its parent beyond chance takes over the parent's
-share.  A template is blocked when its smoothed share of blocked URLs reaches
-PURITY.
+node of the tree knows how many labelled URLs below it are blocked.
+
+Branches with the same path on different hosts are merged unless they differ:
+from the root down, the share of blocked URLs is first that of the path on all
+hosts, and a host's own branch keeps its own share only if it differs from that
+beyond chance.  So what is known of ``/ads/`` on some hosts counts on hosts
+without any label.  A template is blocked when its smoothed share reaches PURITY.
 
 URLs are reduced to distinct paths with counts before anything is grouped, so
 a host that holds most pages costs no more than its distinct templates.
@@ -21,7 +24,7 @@ CHILDREN = 32
 RARE = 0.02
 #: Labelled URLs that a parent's share counts for in each branch.
 PRIOR = 4.0
-#: Standard errors by which a branch must differ from its parent to keep its own share.
+#: Standard errors by which a branch must differ from what is known so far to keep its own share.
 DIFFERENT = 2.0
 #: Smoothed share of blocked URLs from which a template is blocked.
 PURITY = 0.8
@@ -73,13 +76,18 @@ def template_purity(templates: DataFrame) -> DataFrame:
     """Smoothed share of blocked URLs per ``template``, from the root of the tree down."""
     distinct = (templates.groupBy("template")
                 .agg(F.sum("labelled").alias("labelled"), F.sum("blocked").alias("blocked")))
-    depths = F.sequence(F.lit(0), F.size("template"))
-    nodes = distinct.withColumn("depth", F.explode(depths)).withColumn(
-        "node", F.xxhash64("depth", F.slice("template", 1, F.col("depth"))))
+    every = distinct.agg(F.coalesce(F.sum("blocked") / F.nullif(F.sum("labelled"), F.lit(0)), F.lit(0.0))).scalar()
+    depths = F.sequence(F.lit(0), F.size("template") - 1)
+    # a path on all hosts, then the same path on this host
+    path = F.slice("template", 2, F.col("depth"))
+    host = F.when(F.col("own"), F.element_at("template", 1))
+    nodes = (distinct.withColumn("depth", F.explode(depths))
+             .withColumn("own", F.explode(F.array(F.lit(False), F.lit(True)))).filter("own or depth > 0")
+             .withColumn("node", F.xxhash64("depth", "own", host, path)))
     counts = (nodes.groupBy("node").agg(F.sum("labelled").cast("double").alias("labelled"),
                                         F.sum("blocked").cast("double").alias("blocked")))
-    chains = (nodes.select("template", "depth", "node").join(counts, "node").groupBy("template")
-              .agg(F.sort_array(F.collect_list(F.struct("depth", "labelled", "blocked"))).alias("chain")))
+    chains = (nodes.select("template", "depth", "own", "node").join(counts, "node").groupBy("template")
+              .agg(F.sort_array(F.collect_list(F.struct("depth", "own", "labelled", "blocked"))).alias("chain")))
 
     def step(share: Column, node: Column) -> Column:
         own = node["blocked"] / node["labelled"]
@@ -87,7 +95,8 @@ def template_purity(templates: DataFrame) -> DataFrame:
         smoothed = (node["blocked"] + PRIOR * share) / (node["labelled"] + PRIOR)
         return F.when((node["labelled"] > 0) & (F.abs(own - share) > DIFFERENT * chance), smoothed).otherwise(share)
 
-    return chains.select("template", F.aggregate("chain", F.lit(0.0), step).alias("purity"))
+    return (chains.withColumn("every", every)
+            .select("template", F.aggregate("chain", F.col("every"), step).alias("purity")))
 
 
 def judge_urls(pages: DataFrame, rules: list[tuple[str, str, str]]) -> DataFrame:
