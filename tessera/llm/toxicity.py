@@ -1,7 +1,8 @@
 """Toxicity by class-conditional Kneser-Ney character models.
 
-Texts are read as a stream of 32 symbols: letters without case, digits, a few
-classes for other scripts, and one separator.  Two 4-gram models, one of toxic
+Texts are read as a stream of 32 symbols: letters without case, digits and one
+separator.  Letters beyond ASCII take one of the 31 by their code point, so an
+alphabet of about thirty letters keeps them apart.  Two 4-gram models, one of toxic
 and one of ordinary texts, give each symbol a log-likelihood ratio.  Both back
 off to the same lower-order counts, taken from the whole corpus, so an
 expression that is merely rare says little either way.
@@ -33,13 +34,12 @@ CALIBRATION = 4000
 
 
 def _symbols() -> np.ndarray:
-    """Symbol of each byte: 1-26 letters, 27 digits, 28-31 other scripts, 0 separator, 255 skipped."""
+    """Symbol of each ASCII byte: 1-26 letters, 27 digits, 0 separator.  255: part of a longer character."""
     out = np.zeros(256, np.uint8)
     for k in range(26):
         out[ord("a") + k] = out[ord("A") + k] = k + 1
     out[ord("0"):ord("9") + 1] = 27
-    out[0x80:0xC0] = 28 + (np.arange(0x80, 0xC0) & 3)
-    out[0xC0:] = 255
+    out[0x80:] = 255
     return out
 
 
@@ -53,6 +53,9 @@ def grams(column) -> tuple[np.ndarray, np.ndarray]:
     """
     data, offsets = buffer(column)
     stream = SYMBOLS[data]
+    # a longer character counts once, at its last byte, by the last 12 bits of its code point
+    last = np.flatnonzero((data >= 0x80) & (data < 0xC0) & (np.append(data[1:], 0) & 0xC0 != 0x80))
+    stream[last] = 1 + ((data[last - 1].astype(np.int32) & 0x3F) << 6 | data[last] & 0x3F) % 31
     starts = np.zeros(len(data) + 1, bool)
     starts[offsets] = True
     keep = stream != 255
