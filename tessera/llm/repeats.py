@@ -24,8 +24,14 @@ from pyspark.sql import functions as F
 from tessera.llm.words import buffer, mix, spans, window_hashes, window_rows, word_hashes
 
 #: Text bytes per chunk, and distinct windows that one lookup task compares at a time.
+#: Both grow with the corpus, up to GROWTH times, so that rows between them stay well filled.
 CHUNK_BYTES = 1 << 20
 BUCKET_WINDOWS = 2 << 20
+GROWTH = 16
+#: Chunks from which on they grow.
+MANY_CHUNKS = 1 << 16
+#: Documents without an id come after all ids below this, in the order of a hash of their text.
+NO_ID = 1 << 62
 
 _ASK = "part int, chunk int, entries int, tags binary, extra binary, owners binary"
 _ANSWER = "chunk int, stage int, part int, entries int, bits binary"
@@ -51,7 +57,7 @@ class _Chunk:
     def __init__(self, table: pa.Table, size: int):
         table = table.sort_by([("doc_id", "ascending"), ("text", "ascending")])
         self.table, self.size, self.block = table, size, size // 2
-        self.ids = table.column("doc_id").fill_null(np.iinfo(np.int64).max).to_numpy()
+        self.ids = table.column("doc_id").to_numpy()
         self.data, self.starts, self.ends, self.first = spans(table.column("text"))
         self.words = word_hashes(self.data, self.starts, self.ends)
 
@@ -190,6 +196,13 @@ def _seen_earlier(table: pa.Table) -> pa.Table:
     return _answer(table, 2, yes)
 
 
+def layout(total: int) -> tuple[int, int]:
+    """(chunks, bits of the number of lookup parts) for so many bytes of text."""
+    growth = min(GROWTH, max(1, total // (CHUNK_BYTES * MANY_CHUNKS)))
+    return (max(1, -(-total // (CHUNK_BYTES * growth))),
+            max(0, int(total // 6 // (BUCKET_WINDOWS * growth)).bit_length()))
+
+
 def remove_repeats(docs: DataFrame, size: int = 20) -> DataFrame:
     """Remove every word covered by a window of ``size`` words that also starts earlier.
 
@@ -203,14 +216,14 @@ def remove_repeats(docs: DataFrame, size: int = 20) -> DataFrame:
     A null, empty or short text has no window and loses nothing.  Copies of a
     whole document lose all words in all but the first.  Rows that repeat a
     ``doc_id`` count as one document after the other, in the order of their
-    texts; a null ``doc_id`` comes last.  ``size`` must be at least 2.
+    texts.  Those without one come last, in the order of a hash of their text.
+    ``size`` must be at least 2.
     """
     total = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    chunks = max(1, -(-total // CHUNK_BYTES))
-    bits = max(0, int(total // 6 // BUCKET_WINDOWS).bit_length())
+    chunks, bits = layout(total)
     others = [F.col(f"`{c}`") for c in docs.columns if c != "text"]
-    dealt = docs.select(F.pmod(F.xxhash64("doc_id"), F.lit(chunks)).cast("int").alias("chunk"),
-                        F.col("doc_id").cast("bigint").alias("doc_id"),
+    place = F.coalesce(F.col("doc_id").cast("bigint"), NO_ID + F.shiftrightunsigned(F.xxhash64("text"), 2))
+    dealt = docs.select(F.pmod(F.xxhash64(place), F.lit(chunks)).cast("int").alias("chunk"), place.alias("doc_id"),
                         F.coalesce("text", F.lit("")).alias("text"), F.struct(*others).alias("row"))
 
     def ask_anchors(key, table):

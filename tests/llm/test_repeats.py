@@ -1,5 +1,6 @@
 import random
 
+from tessera.llm import repeats
 from tessera.llm.repeats import remove_repeats
 
 
@@ -49,3 +50,20 @@ def test_white_space_around_kept_words_stays(documents):
     docs = documents([(1, " a b c d\n"), (2, "\n x\ty b c d  z\n"), (3, " \n")])
     rows = remove_repeats(docs, 3).orderBy("row.doc_id").collect()
     assert [r.kept for r in rows] == [" a b c d\n", "\n x\ty z\n", " \n"]
+
+
+def test_rows_without_an_id_are_spread_and_lose_all_but_one_copy(documents, monkeypatch):
+    monkeypatch.setattr(repeats, "CHUNK_BYTES", 2000)
+    rng = random.Random(5)
+    shared = " ".join(f"s{k}" for k in range(30))
+    texts = [" ".join(f"w{rng.randrange(10 ** 6)}" for _ in range(20)) + " " + shared for _ in range(60)]
+    found = repeats.remove_repeats(documents([(None, text) for text in [*texts, texts[0]]])).collect()
+    assert sorted(r.n_removed for r in found) == [0, *[30] * 59, 50]
+
+
+def test_rows_between_chunks_and_lookups_stay_filled():
+    for total in (10 ** 9, 10 ** 11, 10 ** 12, 10 ** 13, 10 ** 14):
+        chunks, bits = repeats.layout(total)
+        # windows per chunk and lookup part: about one of 6 bytes begins a word
+        assert total / 6 / chunks / 2 ** bits >= 1.3
+        assert total / chunks <= repeats.GROWTH * repeats.CHUNK_BYTES
