@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tessera.operators import audit as A
+from tessera.operators import causes
 from tessera.operators import service as S
 from tessera.sources.feeds import read_arrivals, read_requests
 
@@ -126,3 +127,8 @@ def camera_bottlenecks(spark: SparkSession, folder: str) -> DataFrame:
 def frame_state_load(spark: SparkSession, folder: str) -> DataFrame:
     """Entries that the deadline job holds minute by minute, to size its state store."""
     return S.frame_state_load(*_feeds(spark, folder))
+
+
+def missing_tile_causes(spark: SparkSession, folder: str) -> DataFrame:
+    """Every tile missing at its deadline with its cause, to tell repairable losses from real ones."""
+    return causes.missing_tile_causes(*_feeds(spark, folder))
