@@ -2,8 +2,12 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tessera.operators.revisions import publish_hours, read_revisions
 from tessera.plans.streams import seq_ranges
 from tessera.session import scratch_dir
 from tessera.sources import tables
@@ -25,3 +29,16 @@ def request_status_upsert(spark: SparkSession, folder: str, batches: int = 3) ->
     for landed in ranges + ranges[:1]:  # the first batch is merged twice
         tables.merge_status(spark, table, req.filter(landed), arr.filter(landed))
     return tables.read_status(spark, table)
+
+
+def published_hour_revisions(spark: SparkSession, folder: str, runs: int = 3) -> DataFrame:
+    """Completion figures per frame hour with every version that was published, in ``runs`` publications."""
+    table = scratch_dir(spark, "revisions")
+    req, arr = read_requests(spark, folder), read_arrivals(spark, folder)
+    first, last = (req.select("arrived_at").union(arr.select("arrived_at"))
+                   .agg(*[F.unix_seconds(f("arrived_at")) for f in (F.min, F.max)]).first())
+    if first is not None:
+        hours = [first // 3600 + (last // 3600 + 1 - first // 3600) * run // runs for run in range(1, runs + 1)]
+        for hour in hours + hours[-1:]:  # the last is published twice
+            publish_hours(spark, table, req, arr, dt.datetime(1970, 1, 1) + dt.timedelta(hours=hour))
+    return read_revisions(spark, table)

@@ -8,7 +8,7 @@ from tests.oracle import SQL_DIR, assert_same, duck
 HERE = SQL_DIR
 
 
-@pytest.mark.parametrize("name", ["typed_feed_dedup_ingest", "request_status_upsert"])
+@pytest.mark.parametrize("name", ["typed_feed_dedup_ingest", "request_status_upsert", "published_hour_revisions"])
 def test_tables(spark, data_root, name):
     folder = os.path.join(data_root, "odd")
     sql = (HERE / f"{name}.sql").read_text()
