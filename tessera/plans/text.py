@@ -14,6 +14,7 @@ from tessera.operators.reports import outcomes_of
 from tessera.session import scratch_dir
 from tessera.sources import sinks
 from tessera.sources import text as T
+from tessera.sources.archive import archive_landed, list_archives
 from tessera.sources.compaction import compact_landed, read_compacted
 from tessera.sources.feeds import read_arrival_lines, read_request_lines
 
@@ -84,6 +85,14 @@ def landed_text_compaction(spark: SparkSession, folder: str) -> DataFrame:
     return read_compacted(spark, f"{work}/files")
 
 
+def landed_text_archive(spark: SparkSession, folder: str) -> DataFrame:
+    """All landed text as compressed archives, one per feed and hour, and what each holds."""
+    archive = scratch_dir(spark, "archive")
+    for _ in range(2):  # archiving again must leave the archives unchanged
+        archive_landed(*_lines(spark, folder), archive)
+    return list_archives(spark, archive)
+
+
 def _parsed(request_lines: DataFrame, arrival_lines: DataFrame, mode: str,
             quarantine: str | None):
     """Valid parsed lines of both feeds.

@@ -14,6 +14,7 @@ CASES = [
     ("feed_validation_summary", Q.feed_validation_summary),
     ("landed_file_inventory", Q.landed_file_inventory),
     ("landed_text_compaction", Q.landed_text_compaction),
+    ("landed_text_archive", Q.landed_text_archive),
     ("text_completion_job", Q.text_completion_job),
     ("text_deadline_report_job", Q.text_deadline_report_job),
 ]
