@@ -9,6 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tessera.operators.models import delay_seconds
 from tessera.sources.sinks import committed, read_committed, write_attempt
+from tessera.streaming.history import add_batch, touched_frames
 
 ALERT_SCHEMA = T.StructType([
     T.StructField("seq", T.LongType()),
@@ -36,20 +37,27 @@ def slow_arrivals(arrivals: DataFrame, levels: DataFrame) -> DataFrame:
             .filter("delay_seconds > alert_level").select(*ALERT_SCHEMA.fieldNames()))
 
 
-def alert_batch(batch: DataFrame, batch_id: int, levels: str, sink: str) -> None:
-    """Write the new alerts of one micro-batch (the ``foreachBatch`` body); replays alert once."""
+def alert_batch(batch: DataFrame, batch_id: int, levels: str, history: str, sink: str) -> None:
+    """Write the new alerts of one micro-batch (the ``foreachBatch`` body); replays alert once.
+
+    Slow arrivals are kept by hour of frame time.  A batch looks for replays only
+    in the hours of its own slow arrivals.
+    """
     spark, target = batch.sparkSession, f"{sink}/batch_id={batch_id:012d}"
     if committed(spark, target):
         return
-    told = read_committed(spark, sink, ALERT_SCHEMA).select("seq")
-    slow = slow_arrivals(batch, spark.read.parquet(levels)).dropDuplicates(["seq"])
-    write_attempt(slow.join(told, "seq", "left_anti"), target)
+    slow = slow_arrivals(batch, spark.read.parquet(levels)).persist()
+    add_batch(slow, batch_id, history)
+    first = (touched_frames(spark, history, slow, ALERT_SCHEMA).groupBy("seq")
+             .agg(F.min_by(F.struct("batch", *ALERT_SCHEMA.fieldNames()), "batch").alias("first")))
+    write_attempt(first.select("first.*").filter(F.col("batch") == batch_id).drop("batch"), target)
+    slow.unpersist()
 
 
 def start_alerts(arrivals: DataFrame, levels: str, workdir: str, available_now: bool = True) -> StreamingQuery:
     """Start the alerts over a stream of arrivals; ``levels`` is the path of the learnt levels."""
     writer = (arrivals.writeStream
-              .foreachBatch(lambda batch, i: alert_batch(batch, i, levels, f"{workdir}/alerts"))
+              .foreachBatch(lambda batch, i: alert_batch(batch, i, levels, f"{workdir}/slow", f"{workdir}/alerts"))
               .option("checkpointLocation", f"{workdir}/_checkpoints/alerts"))
     return (writer.trigger(availableNow=True) if available_now else writer).start()
 
