@@ -20,7 +20,10 @@ from tessera.llm.vectors import common_size, matrix, search, stored_once, usable
 
 #: Vectors that the partitions are learnt from, and neighbours of each in the graph.
 SAMPLE, NEIGHBOURS = 8192, 10
-PARTITIONS = 16
+#: Fewest partitions of a table that fills them, and vectors per partition from which there are more.
+PARTITIONS, FULL = 16, 16_384
+#: Sampled vectors that a partition is learnt from at least.
+LEARNT_FROM = 64
 #: Share of the nearest neighbours that sampled queries must find.
 RECALL = 0.96
 
@@ -103,9 +106,9 @@ def route(w: list[np.ndarray], x: np.ndarray) -> np.ndarray:
     return np.argsort(-(np.maximum(x @ w[0] + w[1], 0) @ w[2] + w[3]), axis=1, kind="stable")
 
 
-def learn_partitions(x: np.ndarray, k: int):
-    """(router, partitions that a query looks into) from sampled vectors."""
-    parts = int(min(PARTITIONS, max(1, len(x) // 64)))
+def learn_partitions(x: np.ndarray, k: int, total: int):
+    """(router, partitions that a query looks into) from vectors sampled out of ``total``."""
+    parts = min(max(PARTITIONS, total // FULL), max(1, len(x) // LEARNT_FROM))
     unit = x / np.linalg.norm(x, axis=1, keepdims=True)
     held = np.arange(len(x)) % 8 == 0
     seen = unit[~held] if parts > 1 else unit
@@ -139,10 +142,12 @@ def nearest_vectors(vectors: DataFrame, queries: DataFrame, k: int) -> DataFrame
     double).  Returns ``query_id``, ``rank`` (from 1), ``id`` and ``score`` in
     double precision; ties go to the smaller id and a query is not its own
     match.  Partitions are learnt from about SAMPLE vectors; all are indexed.
+    There is one partition per FULL vectors, but at least PARTITIONS and at most
+    one per LEARNT_FROM sampled vectors.
 
     Vectors that are null, empty or zero, hold a null or a non-finite number, or
     have another number of components than most take no part; nor do rows
-    without an id.  Equal rows count once.  With at most SAMPLE / PARTITIONS
+    without an id.  Equal rows count once.  With fewer than 2 * LEARNT_FROM
     candidates there is one partition and the search is exact.
     """
     spark = vectors.sparkSession
@@ -160,7 +165,7 @@ def nearest_vectors(vectors: DataFrame, queries: DataFrame, k: int) -> DataFrame
     sample = held.filter(right & drawn).orderBy("id").toPandas()
     if sample.empty:
         return spark.createDataFrame([], "query_id bigint, rank int, id bigint, score double")
-    router, looks = learn_partitions(np.stack(sample["vector"].to_numpy()), k)
+    router, looks = learn_partitions(np.stack(sample["vector"].to_numpy()), k, total)
     shared = spark.sparkContext.broadcast(router)
 
     @F.pandas_udf("array<int>")

@@ -1,6 +1,7 @@
 import numpy as np
 import pytest
 
+from tessera.llm import near_search
 from tessera.llm import vectors as blocks
 from tessera.llm.exact_search import top_products
 from tessera.llm.near_search import nearest_vectors
@@ -44,7 +45,9 @@ def test_fewer_candidates_than_asked_for(spark):
         assert search(table.limit(0), table.limit(0), 5).count() == 0
 
 
-def test_learnt_partitions_find_most_neighbours(spark):
+@pytest.mark.parametrize("full", [near_search.FULL, 100])
+def test_learnt_partitions_find_most_neighbours(spark, monkeypatch, full):
+    monkeypatch.setattr(near_search, "FULL", full)
     rng = np.random.default_rng(3)
     data = rng.normal(size=(4000, 24)) + 1.5 * rng.normal(size=(20, 24))[rng.integers(0, 20, 4000)]
     data = (data / np.linalg.norm(data, axis=1, keepdims=True)).astype(np.float32)
