@@ -129,20 +129,26 @@ def _nearest_rank(hist: DataFrame, group: str, value: str, count: str, p: float,
             .groupBy(group).agg(F.min(value).alias(f"p_{p}")))
 
 
+def feed_lags(requests: DataFrame, arrivals: DataFrame) -> DataFrame:
+    """Every distinct row with the seconds its ts is behind the largest ts of earlier rows of its feed.
+
+    Columns: feed, arrived_at, lag.  The running maximum is a distributed prefix scan.
+    """
+    rows = both_feeds(requests, arrivals).select("feed", "seq", "ts", "arrived_at").dropDuplicates(["seq"])
+    scanned = running_max_before(rows, ["seq"], "ts", "feed", "_prev_max")
+    lag = F.greatest(F.coalesce(whole_seconds_between("_prev_max", "ts"), F.lit(0)), F.lit(0))
+    return scanned.select("feed", "arrived_at", lag.alias("lag"))
+
+
 def feed_disorder_profile(requests: DataFrame, arrivals: DataFrame,
                           ttl_minutes: int = DEFAULT_TTL_MINUTES) -> DataFrame:
     """Event-time disorder of each feed in delivery order.
 
-    A row's lag is how far its ts is behind the largest ts of earlier rows of
-    its feed.  The running maximum is a distributed prefix scan; percentiles
-    are exact nearest-rank values read from a per-feed lag histogram, whose
-    size is bounded by the number of distinct lags, not by the rows.
+    Percentiles are exact nearest-rank values read from a per-feed histogram of
+    the rows' lags, whose size is bounded by the number of distinct lags, not by
+    the rows.
     """
-    rows = both_feeds(requests, arrivals).select("feed", "seq", "ts").dropDuplicates(["seq"])
-    scanned = running_max_before(rows, ["seq"], "ts", "feed", "_prev_max")
-    lag = F.greatest(F.coalesce(whole_seconds_between("_prev_max", "ts"), F.lit(0)), F.lit(0))
-    lags = scanned.select("feed", lag.alias("lag"))
-    hist = lags.groupBy("feed", "lag").agg(F.count(F.lit(1)).alias("n"))
+    hist = feed_lags(requests, arrivals).groupBy("feed", "lag").agg(F.count(F.lit(1)).alias("n"))
     totals = (hist.groupBy("feed")
               .agg(F.sum("n").cast("bigint").alias("rows"),
                    F.sum(F.when(F.col("lag") > 0, F.col("n")).otherwise(0)).cast("bigint")

@@ -4,11 +4,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tessera.operators.disorder import daily_disorder, suggested_delays
 from tessera.operators.failures import failure_groups, repair_plan
 from tessera.operators.graph import rig_components as rigs
 from tessera.operators.models import completion_probability, delay_profile
 from tessera.operators.sketches import delay_quantiles, heavy_hitters
+from tessera.session import scratch_dir
 from tessera.sources.feeds import read_arrivals, read_requests
+from tessera.sources.sinks import write_table
 
 
 def approx_hot_cameras(spark: SparkSession, folder: str) -> DataFrame:
@@ -44,3 +47,10 @@ def camera_failure_groups(spark: SparkSession, folder: str) -> DataFrame:
 def camera_repair_plan(spark: SparkSession, folder: str) -> DataFrame:
     """The 20 cameras whose repair would have completed the most requests, in order."""
     return repair_plan(read_requests(spark, folder), read_arrivals(spark, folder))
+
+
+def suggested_stream_delays(spark: SparkSession, folder: str) -> DataFrame:
+    """Per feed and day, how long a stream should wait for rows out of order, from stored daily sketches."""
+    daily, table = daily_disorder(read_requests(spark, folder), read_arrivals(spark, folder)), scratch_dir(spark, "disorder")
+    write_table(daily, table)
+    return suggested_delays(spark.read.schema(daily.schema).parquet(table))
