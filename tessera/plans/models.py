@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tessera.operators.disorder import daily_disorder, suggested_delays
 from tessera.operators.failures import failure_groups, repair_plan
 from tessera.operators.graph import rig_components as rigs
+from tessera.operators.joint_misses import joint_misses
 from tessera.operators.models import completion_probability, delay_profile
 from tessera.operators.sketches import delay_quantiles, heavy_hitters
 from tessera.session import scratch_dir
@@ -44,6 +45,11 @@ def camera_failure_groups(spark: SparkSession, folder: str) -> DataFrame:
     return failure_groups(read_requests(spark, folder), read_arrivals(spark, folder))
 
 
+def co_missing_camera_pairs(spark: SparkSession, folder: str) -> DataFrame:
+    """Pairs of cameras missed together in five frames or more, with the overlap of their missed frames."""
+    return joint_misses(read_requests(spark, folder), read_arrivals(spark, folder))
+
+
 def camera_repair_plan(spark: SparkSession, folder: str) -> DataFrame:
     """The 20 cameras whose repair would have completed the most requests, in order."""
     return repair_plan(read_requests(spark, folder), read_arrivals(spark, folder))
