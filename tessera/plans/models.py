@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tessera.operators.balance import tile_balance, tile_sketches
 from tessera.operators.disorder import daily_disorder, suggested_delays
 from tessera.operators.failures import failure_groups, repair_plan
 from tessera.operators.graph import rig_components as rigs
@@ -60,3 +61,10 @@ def suggested_stream_delays(spark: SparkSession, folder: str) -> DataFrame:
     daily, table = daily_disorder(read_requests(spark, folder), read_arrivals(spark, folder)), scratch_dir(spark, "disorder")
     write_table(daily, table)
     return suggested_delays(spark.read.schema(daily.schema).parquet(table))
+
+
+def hourly_tile_balance_approx(spark: SparkSession, folder: str) -> DataFrame:
+    """Estimated missing and unrequested tiles per hour of frame time, from stored hourly sketches."""
+    hours, table = tile_sketches(read_requests(spark, folder), read_arrivals(spark, folder)), scratch_dir(spark, "tiles")
+    write_table(hours, table)
+    return tile_balance(spark.read.schema(hours.schema).parquet(table))
