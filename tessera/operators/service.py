@@ -263,23 +263,18 @@ def camera_bottlenecks(requests: DataFrame, arrivals: DataFrame,
     first = (within_deadline(arrivals, ttl_minutes).groupBy("ts", "cam_id")
              .agg(F.unix_micros(F.min("arrived_at")).alias("at")))
     pairs = need.select("ts", "cube_id", "cam_id").join(first, ["ts", "cam_id"], "left")
-    # one value per needed camera, so the array is as long as the request's own list
-    came = F.sort_array(F.collect_list(F.when(F.col("at").isNotNull(), F.struct("at", "cam_id"))), asc=False)
+    # one value per needed camera, so the array is as long as the request's own list; missing ones come last
+    tiles = F.sort_array(F.collect_list(F.struct("at", "cam_id")), asc=False)
     per_request = pairs.groupBy("ts", "cube_id").agg(
-        F.count(F.lit(1)).alias("n"), came.alias("came"),
-        F.max(F.when(F.col("at").isNull(), F.col("cam_id"))).alias("missing"))
-    late_by = F.col("came")[0]["at"] - F.col("came")[1]["at"]
-    held = (per_request.filter((F.size("came") == F.col("n")) & (F.col("n") > 1)).filter(late_by > 0)
-            .select(F.col("came")[0]["cam_id"].alias("cam_id"), late_by.alias("us")))
-    sole = per_request.filter(F.size("came") == F.col("n") - 1).select(F.col("missing").alias("cam_id"))
-    counts = {"needed": need, "held_up": held, "sole_missing": sole}
-    parts = [df.groupBy("cam_id").agg(
-        *[(F.count(F.lit(1)) if c == name else F.lit(0).cast("bigint")).alias(c) for c in counts],
-        (F.sum("us") if name == "held_up" else F.lit(0).cast("bigint")).alias("held_up_us"))
-        for name, df in counts.items()]
-    columns = ["needed", "held_up", "held_up_us", "sole_missing"]
-    return (parts[0].unionByName(parts[1]).unionByName(parts[2])
-            .groupBy("cam_id").agg(*[F.sum(c).alias(c) for c in columns]))
+        (F.count(F.lit(1)) - F.count("at")).alias("lacks"), tiles.alias("tiles"))
+    late_by = F.when(F.col("lacks") == 0, F.col("tiles")[0]["at"] - F.get("tiles", F.lit(1))["at"])
+    judged = (per_request.select("lacks", late_by.alias("us"), F.posexplode("tiles").alias("place", "tile"))
+              .select(F.col("tile.cam_id").alias("cam_id"),
+                      F.when((F.col("place") == 0) & (F.col("us") > 0), F.col("us")).alias("us"),
+                      F.when((F.col("lacks") == 1) & F.col("tile.at").isNull(), 1).alias("sole")))
+    return judged.groupBy("cam_id").agg(
+        F.count(F.lit(1)).alias("needed"), F.count("us").alias("held_up"),
+        F.coalesce(F.sum("us"), F.lit(0)).cast("bigint").alias("held_up_us"), F.count("sole").alias("sole_missing"))
 
 
 def frame_state_load(requests: DataFrame, arrivals: DataFrame,
