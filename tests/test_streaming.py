@@ -150,3 +150,15 @@ def test_interrupted_report_is_written_again_and_rows_after_the_end_are_late(spa
     got = sorted((r.kind, r.cube_id or r.cam_id) for r in jobs.read_outcomes(spark, work).collect())
     assert got == [("completed", "x"), ("missing", "b"), ("orphan", "c"), ("unmatched", "y")]
     assert [r.late_rows for r in jobs.dropped_rows(spark, work).collect()] == [1]
+
+
+def test_early_release_deals_requests_once(spark):
+    from pyspark.sql import functions as F
+
+    from tessera.streaming.release import releases
+    from tessera.streaming.sources import FEED_ROW_SCHEMA
+    rows = spark.createDataFrame([], FEED_ROW_SCHEMA).withColumn("at", F.col("pos"))
+    with_joins = releases(rows.repartition(2))
+    plan = with_joins._jdf.queryExecution().executedPlan().toString()
+    # requests, arrivals, their join and the way back
+    assert plan.count("Exchange hashpartitioning") <= 4
