@@ -9,10 +9,10 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tessera.functions.columns import DEFAULT_TTL_MINUTES
-from tessera.operators.completion import (
-    arrival_presence, current_requests, request_status, requirements, within_deadline,
-)
+from tessera.functions.columns import DEFAULT_TTL_MINUTES, needed_cameras
+from tessera.operators.completion import arrival_presence, current_requests, request_status, within_deadline
+from tessera.session import scratch_dir
+from tessera.sources.sinks import stored
 
 #: Scoring window: requests of the last 48 hours of frame time are scored.
 SCORING_HOURS = 48
@@ -48,50 +48,45 @@ def completion_probability(requests: DataFrame, arrivals: DataFrame,
     smoothed in-time completion rate, the sum of log in-time delivery rates
     of its needed cameras (the chance that all arrive if they were
     independent) and the log of its camera count.  A distributed logistic
-    regression combines them.  Columns: ts, cube_id, p; no rows if there is
+    regression combines them.  Labels and features are stored in the session's
+    scratch folder, so each is worked out once.  Columns: ts, cube_id, p; no rows if there is
     nothing to learn from.
     """
-    labelled = labelled_requests(requests, arrivals, ttl_minutes)
-    horizon = (requests.select("ts").union(arrivals.select("ts"))
-               .agg(F.max("ts").alias("_max_ts"))
-               .select((F.col("_max_ts") - F.make_dt_interval(F.lit(0), F.lit(scoring_hours)))
-                       .alias("_cut"), F.lit(1).alias("_k")))
-    split = (labelled.withColumn("_k", F.lit(1)).join(F.broadcast(horizon), "_k")
-             .withColumn("_train", F.col("ts") < F.col("_cut")).drop("_k", "_cut"))
-    train = split.filter("_train")
-    overall = train.agg(F.avg("label").alias("_prior"), F.lit(1).alias("_k"))
+    spark = requests.sparkSession
+    work = scratch_dir(spark, "completion-model")
+    labelled = stored(labelled_requests(requests, arrivals, ttl_minutes), f"{work}/labelled")
+    last = requests.select("ts").union(arrivals.select("ts")).agg(F.max("ts")).first()[0]
+    if last is None:
+        return labelled.filter("false").select("ts", "cube_id", F.lit(0.0).alias("p"))
+    in_training = F.col("ts") < F.lit(last) - F.make_dt_interval(F.lit(0), F.lit(scoring_hours))
+    train = labelled.filter(in_training)
 
     cube_rate = (train.groupBy("cube_id").agg(F.sum("label").alias("_hits"),
                                               F.count(F.lit(1)).alias("_n")))
+    prior = cube_rate.agg((F.sum("_hits") / F.sum("_n")).alias("_prior"))
     # per camera: needed pairs of training frames and how many arrived in time
-    train_pairs = (requirements(current_requests(requests))
-                   .join(train.select("ts", "cube_id"), ["ts", "cube_id"], "left_semi")
-                   .select("ts", "cam_id").distinct())
-    in_time_pairs = (within_deadline(arrivals, ttl_minutes).select("ts", "cam_id").distinct()
+    train_pairs = train.select("ts", F.explode(needed_cameras("cameras")).alias("cam_id")).distinct()
+    in_time_pairs = (within_deadline(arrivals, ttl_minutes).filter(in_training).select("ts", "cam_id").distinct()
                      .withColumn("_ok", F.lit(1.0)))
-    cam_rate = (train_pairs.join(in_time_pairs, ["ts", "cam_id"], "left")
-                .groupBy("cam_id").agg(F.sum(F.coalesce("_ok", F.lit(0.0))).alias("_hits"),
-                                       F.count(F.lit(1)).alias("_n")))
-    cam_prior = cam_rate.agg((F.sum("_hits") / F.sum("_n")).alias("_cprior"),
-                             F.lit(1).alias("_k"))
-    cam_rate = (cam_rate.withColumn("_k", F.lit(1)).join(F.broadcast(cam_prior), "_k")
-                .select("cam_id", F.log(_smoothed("_hits", "_n", F.col("_cprior")))
-                        .alias("_log_rate")))
-
-    needed = (split.select("ts", "cube_id", F.explode(F.array_distinct(
-        F.filter("cameras", lambda x: x.isNotNull()))).alias("cam_id")))
-    cam_feature = (needed.join(cam_rate, "cam_id", "left")
-                   .withColumn("_k", F.lit(1)).join(F.broadcast(cam_prior), "_k")
+    cam_hits = stored(train_pairs.join(in_time_pairs, ["ts", "cam_id"], "left")
+                      .groupBy("cam_id").agg(F.sum(F.coalesce("_ok", F.lit(0.0))).alias("_hits"),
+                                             F.count(F.lit(1)).alias("_n")), f"{work}/cameras")
+    cam_prior = cam_hits.agg((F.sum("_hits") / F.sum("_n")).alias("_cprior"))
+    cam_rate = (cam_hits.crossJoin(F.broadcast(cam_prior))
+                .select("cam_id", F.log(_smoothed("_hits", "_n", F.col("_cprior"))).alias("_log_rate")))
+
+    needed = labelled.select("ts", "cube_id", F.explode(needed_cameras("cameras")).alias("cam_id"))
+    cam_feature = (needed.join(cam_rate, "cam_id", "left").crossJoin(F.broadcast(cam_prior))
                    .groupBy("ts", "cube_id")
                    .agg(F.sum(F.coalesce("_log_rate", F.log("_cprior"))).alias("cam_log_all")))
-    features = (split.withColumn("_k", F.lit(1)).join(F.broadcast(overall), "_k")
-                .join(cube_rate, "cube_id", "left")
-                .join(cam_feature, ["ts", "cube_id"], "left")
-                .select("ts", "cube_id", "label", "_train",
-                        _logit(F.coalesce(_smoothed("_hits", "_n", F.col("_prior")),
-                                          F.col("_prior"))).alias("cube_logit"),
-                        F.coalesce("cam_log_all", F.lit(0.0)).alias("cam_log_all"),
-                        F.log(F.col("required").cast("double")).alias("log_required")))
+    features = stored(labelled.crossJoin(F.broadcast(prior))
+                      .join(cube_rate, "cube_id", "left")
+                      .join(cam_feature, ["ts", "cube_id"], "left")
+                      .select("ts", "cube_id", "label", in_training.alias("_train"),
+                              _logit(F.coalesce(_smoothed("_hits", "_n", F.col("_prior")),
+                                                F.col("_prior"))).alias("cube_logit"),
+                              F.coalesce("cam_log_all", F.lit(0.0)).alias("cam_log_all"),
+                              F.log(F.col("required").cast("double")).alias("log_required")), f"{work}/features")
     if features.filter("_train").isEmpty():
         return features.filter("false").select("ts", "cube_id", F.lit(0.0).alias("p"))
     assembler = VectorAssembler(inputCols=["cube_logit", "cam_log_all", "log_required"],

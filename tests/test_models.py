@@ -148,3 +148,11 @@ def test_components_of_a_long_chain(spark):
     edges = spark.createDataFrame(list(zip(order, order[1:])), "a long, b long")
     assert {(r.node, r.root) for r in component_roots(edges).collect()} == {(i, 0) for i in range(500)}
     assert component_roots(edges.limit(0)).count() == 0
+
+
+def test_scores_are_read_from_stored_features(spark, data_root):
+    import os
+
+    from tessera.plans.models import completion_probability_model
+    scored = completion_probability_model(spark, os.path.join(data_root, "sf0.001"))
+    assert "Exchange" not in scored._jdf.queryExecution().executedPlan().toString()
