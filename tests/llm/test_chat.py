@@ -49,5 +49,11 @@ def test_context_holds_all_earlier_turns(turns):
         assert unescape(r.text[r.loss_start:r.loss_end]) == own[until - 1][1]
 
 
+def test_each_example_is_built_whole(turns):
+    rows = reply_examples(turns).filter("conv_id = 1").orderBy("example").collect()
+    assert [len(read_turns(r.text)) for r in rows] == [3, 5, 6]
+    assert all(after.text.startswith(before.text) for before, after in zip(rows, rows[1:]))
+
+
 def test_no_turns(turns):
     assert example_digests(reply_examples(turns.limit(0))).count() == 0
