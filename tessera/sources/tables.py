@@ -4,19 +4,17 @@ Tables are parquet folders partitioned by the date of the frame time
 (``dt``); a frame never spans two dates, so a merge touches only the dates
 its rows fall in.  Tables are append-only: a writer appends the rows the
 table does not hold yet and never deletes, so re-running a load or a merge
-leaves what readers see unchanged.  New rows are staged under a fresh
-folder first, so no job reads and appends the same files.
+leaves what readers see unchanged.  A reader lists the files before it
+starts, so a job can look up stored rows while it appends.
 """
 
 from __future__ import annotations
 
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tessera.operators.completion import arrival_presence, current_requests, request_status
-from tessera.session import scratch_dir
 from tessera.sources.feeds import ARRIVAL_SCHEMA, REQUEST_SCHEMA
 from tessera.streaming.sources import path_exists
 
@@ -32,28 +30,21 @@ def _with_date(df: DataFrame) -> DataFrame:
     return df.withColumn(DATE, F.to_date("ts"))
 
 
-def _stage(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
-    path = f"{scratch_dir(spark, name)}/rows"
-    df.write.parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
-
-
 def append_new_rows(spark: SparkSession, rows: DataFrame, path: str,
-                    schema: T.StructType) -> DataFrame:
-    """Append to the table at ``path`` the rows whose seq it does not hold; return them.
+                    schema: T.StructType) -> None:
+    """Append to the table at ``path`` the rows whose seq it does not hold.
 
     Replays are reduced to one row per seq first; only the date partitions
-    the rows fall in are read to find the seqs already stored.
+    the rows fall in are read to find the seqs already stored.  A row and its
+    replays share their frame time, so one shuffle by seq serves both steps.
     """
     fresh = _with_date(rows.dropDuplicates(["seq"]))
     if path_exists(spark, path):
-        dates = fresh.select(DATE).distinct()
+        dates = _with_date(rows).select(DATE).distinct()
         stored = (spark.read.schema(_dated(schema)).parquet(path)
-                  .join(F.broadcast(dates), DATE, "left_semi").select("seq", DATE))
-        fresh = fresh.join(stored, ["seq", DATE], "left_anti")
-    fresh = _stage(spark, fresh, "table-append")
+                  .join(F.broadcast(dates), DATE, "left_semi").select("seq"))
+        fresh = fresh.join(stored, "seq", "left_anti")
     fresh.write.mode("append").partitionBy(DATE).parquet(path)
-    return fresh
 
 
 def ingest_typed_feeds(requests: DataFrame, arrivals: DataFrame, out: str) -> None:
@@ -104,19 +95,14 @@ def merge_status(spark: SparkSession, table: str, requests: DataFrame,
     """
     frames = requests.select("ts").union(arrivals.select("ts")).distinct()
     dates = [row[DATE] for row in _with_date(frames).select(DATE).distinct().collect()]
-    req = append_new_rows(spark, requests.select(*REQUEST_SCHEMA.fieldNames()),
-                          f"{table}/requests", REQUEST_SCHEMA)
-    arr = append_new_rows(spark, arrivals.select(*ARRIVAL_SCHEMA.fieldNames()),
-                          f"{table}/arrivals", ARRIVAL_SCHEMA)
-    if not path_exists(spark, f"{table}/requests"):
-        return
+    append_new_rows(spark, requests.select(*REQUEST_SCHEMA.fieldNames()), f"{table}/requests", REQUEST_SCHEMA)
+    append_new_rows(spark, arrivals.select(*ARRIVAL_SCHEMA.fieldNames()), f"{table}/arrivals", ARRIVAL_SCHEMA)
     version = 1
     if path_exists(spark, f"{table}/status"):
         version += (spark.read.schema(STATUS_SCHEMA).parquet(f"{table}/status")
                     .agg(F.max("version")).first()[0] or 0)
     all_req = _frames_of(spark.read.schema(_dated(REQUEST_SCHEMA)).parquet(f"{table}/requests"), frames, dates)
-    if path_exists(spark, f"{table}/arrivals"):
-        arr = spark.read.schema(_dated(ARRIVAL_SCHEMA)).parquet(f"{table}/arrivals")
+    arr = spark.read.schema(_dated(ARRIVAL_SCHEMA)).parquet(f"{table}/arrivals")
     status = request_status(current_requests(all_req), arrival_presence(_frames_of(arr, frames, dates)))
     (_with_date(status.select(*STATUS_COLUMNS)).withColumn("version", F.lit(version))
      .write.mode("append").partitionBy(DATE).parquet(f"{table}/status"))

@@ -40,3 +40,16 @@ def test_status_merge_that_stopped_half_way(spark, data_root):
         T.merge_status(spark, target, req, arr)
     got, want = (sorted(map(repr, T.read_status(spark, t).collect())) for t in (table, whole))
     assert got == want and got
+
+
+def test_new_rows_are_written_once(spark, data_root):
+    from tessera.session import checkpoint_root, scratch_dir
+    from tessera.sources import tables as T
+    from tessera.sources.feeds import ARRIVAL_SCHEMA, read_arrivals
+    arr, table = read_arrivals(spark, os.path.join(data_root, "sf0.001")), scratch_dir(spark, "once")
+    root = checkpoint_root(spark).removeprefix("file:")
+    before = set(os.listdir(root))
+    for rows in (arr.filter("seq % 2 = 0"), arr, arr):
+        T.append_new_rows(spark, rows, table, ARRIVAL_SCHEMA)
+    assert set(os.listdir(root)) - before == {os.path.basename(table)}
+    assert spark.read.parquet(table).count() == arr.select("seq").distinct().count()
