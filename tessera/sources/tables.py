@@ -16,6 +16,7 @@ from pyspark.sql import types as T
 
 from tessera.operators.completion import arrival_presence, current_requests, request_status
 from tessera.sources.feeds import ARRIVAL_SCHEMA, REQUEST_SCHEMA
+from tessera.sources.sinks import stored
 from tessera.streaming.sources import path_exists
 
 DATE = "dt"
@@ -41,9 +42,9 @@ def append_new_rows(spark: SparkSession, rows: DataFrame, path: str,
     fresh = _with_date(rows.dropDuplicates(["seq"]))
     if path_exists(spark, path):
         dates = _with_date(rows).select(DATE).distinct()
-        stored = (spark.read.schema(_dated(schema)).parquet(path)
-                  .join(F.broadcast(dates), DATE, "left_semi").select("seq"))
-        fresh = fresh.join(stored, "seq", "left_anti")
+        held = (spark.read.schema(_dated(schema)).parquet(path)
+                .join(F.broadcast(dates), DATE, "left_semi").select("seq"))
+        fresh = fresh.join(held, "seq", "left_anti")
     fresh.write.mode("append").partitionBy(DATE).parquet(path)
 
 
@@ -93,7 +94,8 @@ def merge_status(spark: SparkSession, table: str, requests: DataFrame,
     re-merging a batch, also one that was stopped half-way, or splitting the
     input differently gives the same status.
     """
-    frames = requests.select("ts").union(arrivals.select("ts")).distinct()
+    # stored, so that their size is known: unless they are many, the tables are read without a shuffle
+    frames = stored(requests.select("ts").union(arrivals.select("ts")).distinct(), f"{table}/frames")
     dates = [row[DATE] for row in _with_date(frames).select(DATE).distinct().collect()]
     append_new_rows(spark, requests.select(*REQUEST_SCHEMA.fieldNames()), f"{table}/requests", REQUEST_SCHEMA)
     append_new_rows(spark, arrivals.select(*ARRIVAL_SCHEMA.fieldNames()), f"{table}/arrivals", ARRIVAL_SCHEMA)

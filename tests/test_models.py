@@ -150,9 +150,15 @@ def test_components_of_a_long_chain(spark):
     assert component_roots(edges.limit(0)).count() == 0
 
 
-def test_scores_are_read_from_stored_features(spark, data_root):
-    import os
-
-    from tessera.plans.models import completion_probability_model
-    scored = completion_probability_model(spark, os.path.join(data_root, "sf0.001"))
+def test_scores_are_read_from_stored_features(spark):
+    from tessera.operators.models import completion_probability
+    # a request every hour for ten days, whose second camera is late every third time
+    hours = spark.range(240).selectExpr("id", "timestamp_seconds(1714953600 + id * 3600) as ts")
+    requests = hours.selectExpr("id * 3 as seq", "ts", "'cube' || id % 2 as cube_id", "array('a', 'b') as cameras",
+                                "ts as arrived_at")
+    arrivals = hours.selectExpr("id * 3 + 1 as seq", "ts", "'a' as cam_id", "ts as arrived_at").union(
+        hours.selectExpr("id * 3 + 2", "ts", "'b'", "ts + make_dt_interval(0, if(id % 3 = 0, 1, 0))"))
+    scored = completion_probability(requests, arrivals)
     assert "Exchange" not in scored._jdf.queryExecution().executedPlan().toString()
+    rows = scored.collect()
+    assert len(rows) == 49 and all(0.5 < r.p < 0.8 for r in rows)

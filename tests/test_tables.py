@@ -42,14 +42,17 @@ def test_status_merge_that_stopped_half_way(spark, data_root):
     assert got == want and got
 
 
-def test_new_rows_are_written_once(spark, data_root):
+def test_new_rows_are_written_once(spark):
     from tessera.session import checkpoint_root, scratch_dir
     from tessera.sources import tables as T
-    from tessera.sources.feeds import ARRIVAL_SCHEMA, read_arrivals
-    arr, table = read_arrivals(spark, os.path.join(data_root, "sf0.001")), scratch_dir(spark, "once")
+    from tessera.sources.feeds import ARRIVAL_SCHEMA
+    # 40 rows of two dates, each delivered twice
+    arr = spark.range(80).selectExpr("id % 40 as seq", "timestamp_seconds(1714953600 + id % 40 * 4000) as ts",
+                                     "'cam' || id % 3 as cam_id", "timestamp_seconds(1714953600 + id % 40 * 4000) as arrived_at")
+    table = scratch_dir(spark, "once")
     root = checkpoint_root(spark).removeprefix("file:")
     before = set(os.listdir(root))
     for rows in (arr.filter("seq % 2 = 0"), arr, arr):
         T.append_new_rows(spark, rows, table, ARRIVAL_SCHEMA)
     assert set(os.listdir(root)) - before == {os.path.basename(table)}
-    assert spark.read.parquet(table).count() == arr.select("seq").distinct().count()
+    assert sorted(r.seq for r in spark.read.parquet(table).collect()) == list(range(40))
