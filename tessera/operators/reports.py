@@ -85,19 +85,22 @@ def all_outcomes(current: DataFrame, presence: DataFrame) -> DataFrame:
     Columns: kind, ts, cube_id, cam_id, seq, required, remaining,
     missing_cameras.  Requests are 'completed', 'unmatched' or 'empty' (no
     camera listed).  One full join pairs needs with arrivals, and one
-    aggregation folds the pairs: each goes to its request, and to its camera
-    where only one side has it.
+    aggregation folds the pairs: an unmatched one goes to its camera, and to its
+    request if it has one.  Of the matched ones only a request's first goes on; it
+    has the request's columns.
     """
     needed = needed_cameras("cameras")
-    needs = current.select("ts", "cube_id", "seq", F.size(needed).cast("bigint").alias("required"),
-                           F.explode_outer(needed).alias("cam_id"))
+    first = F.coalesce(F.col("_i"), F.lit(0)) == 0
+    needs = (current.select("ts", "cube_id", "seq", F.size(needed).cast("bigint").alias("required"),
+                            F.posexplode_outer(needed).alias("_i", "cam_id"))
+             .select("ts", "cube_id", "cam_id", *[F.when(first, F.col(c)).alias(c) for c in ("seq", "required")]))
     came = presence.select("ts", "cam_id", F.lit(True).alias("_came"))
     absent = F.col("cam_id").isNotNull() & F.col("_came").isNull()
     null_str = F.lit(None).cast("string")
     request = F.struct("cube_id", null_str.alias("cam_id"))
     camera = F.struct(null_str.alias("cube_id"), "cam_id")
     told = (F.when(F.col("cube_id").isNull(), F.array(camera))
-            .when(absent, F.array(request, camera)).otherwise(F.array(request)))
+            .when(absent, F.array(request, camera)).when(F.col("required").isNotNull(), F.array(request)))
     pairs = (needs.join(came, ["ts", "cam_id"], "full")
              .select("ts", F.explode(told).alias("_to"), "seq", "required",
                      F.col("cube_id").isNotNull().alias("_needed"),

@@ -162,3 +162,15 @@ def test_early_release_deals_requests_once(spark):
     plan = with_joins._jdf.queryExecution().executedPlan().toString()
     # requests, arrivals, their join and the way back
     assert plan.count("Exchange hashpartitioning") <= 4
+
+
+def test_only_a_request_and_what_it_lacks_are_folded(spark):
+    """Made-up frame: 50 cameras of a request came and one did not."""
+    from tessera.operators.reports import all_outcomes
+    cams = [f"c{i}" for i in range(51)]
+    current = spark.createDataFrame([(T0, "x", 1, cams), (T0, "y", 2, [])], "ts timestamp, cube_id string, seq long, cameras array<string>")
+    came = spark.createDataFrame([(T0, c) for c in [*cams[:50], "z"]], "ts timestamp, cam_id string")
+    out = all_outcomes(current, came)
+    assert {(r.kind, r.cube_id, r.cam_id, r.seq, r.required, r.remaining) for r in out.collect()} == {
+        ("unmatched", "x", None, 1, 51, 1), ("empty", "y", None, 2, 0, 0), ("missing", None, "c50", None, None, None),
+        ("orphan", None, "z", None, None, None)}
