@@ -1,4 +1,4 @@
-"""Pairs of cameras that miss the same frames, counted with blocked matrix products."""
+"""Pairs of cameras that miss the same frames: joined frame by frame, or counted with blocked matrix products."""
 
 from __future__ import annotations
 
@@ -16,6 +16,8 @@ from tessera.session import checkpoint_root
 CAMERAS = 2048
 FRAMES = 4096
 ROWS = 2_000_000
+#: Cameras that a frame may miss and still have its pairs joined: at most half as many pairs per missed tile.
+CROWD = 1000
 
 
 def _codes(column) -> tuple[np.ndarray, pa.Array]:
@@ -57,6 +59,28 @@ def _joint_counts(key, table):
                      "frames": pa.array(total[i, j].astype(np.int64))})
 
 
+def _crowded_pairs(missed: DataFrame) -> DataFrame:
+    """(x, y, frames) of all cameras missed together, from matrices of frames by cameras.
+
+    The cameras are dealt into tiles, and the frames into stripes.  A task takes one
+    stripe of two tiles as matrices, whose product holds the joint counts.  So a
+    pair is sent on once per stripe of many thousand frames, not once per frame, and
+    neither a frame nor a camera of any size is in one task alone.
+    """
+    cameras, rows = missed.agg(F.count_distinct("cam_id"), F.count(F.lit(1))).first()
+    tiles = max(1, -(-cameras // CAMERAS))
+    # a pair of tiles holds 2 / tiles of all rows
+    stripes = max(1, -(-2 * rows // (tiles * ROWS)))
+    tile = F.pmod(F.xxhash64("cam_id"), F.lit(tiles)).cast("int")
+    partner = F.explode(F.sequence(F.lit(0), F.lit(tiles - 1)))
+    dealt = (missed.select("cam_id", "ts", tile.alias("tile"), partner.alias("partner"),
+                           F.pmod(F.xxhash64("ts"), F.lit(stripes)).alias("stripe"))
+             .select("stripe", F.least("tile", "partner").alias("left"), F.greatest("tile", "partner").alias("right"),
+                     "tile", "cam_id", "ts"))
+    return (dealt.groupBy("stripe", "left", "right")
+            .applyInArrow(_joint_counts, "x string, y string, frames bigint"))
+
+
 def joint_misses(requests: DataFrame, arrivals: DataFrame, min_frames: int = 5,
                  ttl_minutes: int = DEFAULT_TTL_MINUTES) -> DataFrame:
     """Pairs of cameras missed together in ``min_frames`` frames or more: cam_a, cam_b, frames, jaccard.
@@ -66,30 +90,24 @@ def joint_misses(requests: DataFrame, arrivals: DataFrame, min_frames: int = 5,
     number of frames both missed over the number at least one missed.
 
     Cameras that missed fewer than ``min_frames`` frames are in no pair and are left
-    out.  The others are dealt into tiles, and the frames into stripes.  A task
-    takes one stripe of two tiles as matrices of frames by cameras, whose product
-    holds the joint counts.  So a pair is sent on once per stripe of many thousand
-    frames, not once per frame, and neither a frame nor a camera of any size is
-    in one task alone.
+    out.  Most frames miss few of the others, and a join on the frame time gives
+    their pairs.  Frames that miss more than :data:`CROWD` would give too many, so
+    matrix products count those.
     """
     checkpoint_root(requests.sparkSession)
     missed = missed_frames(requests, arrivals, ttl_minutes).checkpoint()
     held = (missed.groupBy("cam_id").agg(F.count(F.lit(1)).alias("missed"))
             .filter(F.col("missed") >= min_frames).checkpoint())
-    cameras, rows = held.agg(F.count(F.lit(1)), F.sum("missed")).first()
-    tiles = max(1, -(-cameras // CAMERAS))
-    # a pair of tiles holds 2 / tiles of all rows
-    stripes = max(1, -(-2 * (rows or 0) // (tiles * ROWS)))
-    tile = F.pmod(F.xxhash64("cam_id"), F.lit(tiles)).cast("int")
-    partner = F.explode(F.sequence(F.lit(0), F.lit(tiles - 1)))
-    dealt = (missed.join(held.select("cam_id"), "cam_id", "left_semi")
-             .select("cam_id", "ts", tile.alias("tile"), partner.alias("partner"),
-                     F.pmod(F.xxhash64("ts"), F.lit(stripes)).alias("stripe"))
-             .select("stripe", F.least("tile", "partner").alias("left"), F.greatest("tile", "partner").alias("right"),
-                     "tile", "cam_id", "ts"))
-    counts = (dealt.groupBy("stripe", "left", "right")
-              .applyInArrow(_joint_counts, "x string, y string, frames bigint")
-              .groupBy(F.least("x", "y").alias("cam_a"), F.greatest("x", "y").alias("cam_b"))
+    missed = missed.join(held.select("cam_id"), "cam_id", "left_semi").checkpoint()
+    # at most one frame for every CROWD missed tiles
+    crowded = F.broadcast(missed.groupBy("ts").agg(F.count(F.lit(1)).alias("cameras"))
+                          .filter(F.col("cameras") > CROWD).select("ts").checkpoint())
+    few = missed.join(crowded, "ts", "left_anti")
+    counts = (few.select("ts", F.col("cam_id").alias("x")).join(few.select("ts", F.col("cam_id").alias("y")), "ts")
+              .filter("x < y").select("x", "y", F.lit(1).cast("bigint").alias("frames")))
+    if not crowded.isEmpty():
+        counts = counts.unionByName(_crowded_pairs(missed.join(crowded, "ts", "left_semi")))
+    counts = (counts.groupBy(F.least("x", "y").alias("cam_a"), F.greatest("x", "y").alias("cam_b"))
               .agg(F.sum("frames").alias("frames")).filter(F.col("frames") >= min_frames))
     either = F.col("missed_a") + F.col("missed_b") - F.col("frames")
     return (counts.join(held.toDF("cam_a", "missed_a"), "cam_a").join(held.toDF("cam_b", "missed_b"), "cam_b")

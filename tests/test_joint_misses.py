@@ -45,6 +45,20 @@ def test_tiles_and_stripes_add_up_to_the_pairs_of_every_frame(spark, monkeypatch
     assert len(found) == len({(r.cam_a, r.cam_b) for r in found})
 
 
+def test_products_count_only_the_frames_that_miss_many_cameras(spark, monkeypatch):
+    """Made-up frames: "a" and "b" miss six of them, two of these with all other cameras."""
+    monkeypatch.setattr(J, "CROWD", 5)
+    seen, products = [], J._crowded_pairs
+    monkeypatch.setattr(J, "_crowded_pairs", lambda missed: seen.append(missed.select("ts").distinct().count())
+                        or products(missed))
+    crowd = ["a", "b", *"cdefgh"]
+    found = J.joint_misses(*feeds(spark, [["b", "a"]] * 4 + [crowd] * 2 + [["c"]] * 4), min_frames=6).collect()
+    assert [tuple(r) for r in found] == [("a", "b", 6, 1.0)] and seen == []
+    found = J.joint_misses(*feeds(spark, [["b", "a"]] * 4 + [crowd] * 2 + [["c"]] * 4), min_frames=2).collect()
+    assert seen == [2] and len(found) == 28
+    assert {(r.frames, r.jaccard) for r in found if (r.cam_a, r.cam_b) == ("a", "b")} == {(6, 1.0)}
+
+
 def test_nothing_missed(spark):
     assert J.joint_misses(*feeds(spark, [])).count() == 0
     assert J.joint_misses(*feeds(spark, [["a"], None, []])).count() == 0
