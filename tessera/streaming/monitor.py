@@ -27,19 +27,28 @@ KEY_SCHEMA = "feed string, hour timestamp, metric string, key string, late boole
 COUNT_COLUMNS = ["feed", "hour", "rows", "frames", "ids", "late_rows"]
 
 
+def _distinct_keys(entries: DataFrame) -> DataFrame:
+    """One row per (feed, hour, metric, key), late if any of its copies is.
+
+    The entries are dealt first: most are distinct, and a table of all that one
+    input file holds would fill the memory of its task.
+    """
+    return (entries.repartition("feed", "hour", "key").groupBy("feed", "hour", "metric", "key")
+            .agg(F.max("late").alias("late")))
+
+
 def _keys(rows: DataFrame, ttl_minutes: int) -> DataFrame:
     """Distinct (feed, hour, metric, key, late) entries of feed-row layout rows."""
     late = F.col("arrived_at") >= deadline("ts", ttl_minutes)
-    def entry(metric: str, key: F.Column) -> F.Column:
-        return F.struct(F.lit(metric).alias("metric"), key.cast("string").alias("key"))
-    ident = F.coalesce("cube_id", "cam_id")
-    exploded = rows.select("feed", hour_of("ts").alias("hour"), late.alias("late"),
-                           F.explode(F.array(entry("rows", F.col("seq")),
-                                             entry("frames", F.col("ts")),
-                                             entry("ids", ident))).alias("e"))
-    return (exploded.groupBy("feed", "hour", F.col("e.metric").alias("metric"),
-                             F.col("e.key").alias("key"))
-            .agg(F.max("late").alias("late"))
+
+    def entries(metric: str, key: F.Column) -> DataFrame:
+        return rows.select("feed", hour_of("ts").alias("hour"), F.lit(metric).alias("metric"),
+                           key.cast("string").alias("key"), late.alias("late"))
+
+    # frame times and ids repeat, so each task first reduces its own
+    few = (entries("frames", F.col("ts")).unionByName(entries("ids", F.coalesce("cube_id", "cam_id")))
+           .groupBy("feed", "hour", "metric", "key").agg(F.max("late").alias("late")))
+    return (_distinct_keys(entries("rows", F.col("seq"))).unionByName(few)
             .withColumn(HOUR_KEY, F.date_format("hour", "yyyyMMddHH")))
 
 
@@ -79,8 +88,7 @@ def start_hourly_counts(rows: DataFrame, table: str, checkpoint: str,
 
 def read_hourly_counts(spark: SparkSession, table: str) -> DataFrame:
     """Exact per-hour counts from the key table (copies of a key count once)."""
-    keys = (spark.read.schema(KEY_SCHEMA).parquet(f"{table}/keys")
-            .groupBy("feed", "hour", "metric", "key").agg(F.max("late").alias("late")))
+    keys = _distinct_keys(spark.read.schema(KEY_SCHEMA).parquet(f"{table}/keys"))
     return (keys.groupBy("feed", "hour")
             .agg(F.count(F.when(F.col("metric") == "rows", 1)).cast("bigint").alias("rows"),
                  F.count(F.when(F.col("metric") == "frames", 1)).cast("bigint").alias("frames"),
