@@ -121,3 +121,28 @@ def test_deadline_job_runs_until_stopped_and_resumes(spark):
         assert stream.exception() is None
         stream.stop()
         assert len(closed()) == len(set(closed())) == expected
+
+
+def test_rows_are_dealt_once_before_their_keys_are_collected(spark):
+    """One shuffle, below the aggregation: no task collects all rows of an input file."""
+    from pyspark.sql import functions as F
+
+    from tessera.streaming import monitor
+    entries = (spark.createDataFrame([("arrival", None, "1", False), ("arrival", None, "1", True)],
+                                     "feed string, hour timestamp, key string, late boolean")
+               .withColumn("metric", F.lit("rows")))
+    found = monitor._distinct_keys(entries)
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == 1 and plan.rindex("Aggregate") < plan.index("Exchange")
+    assert [(r.key, r.late) for r in found.collect()] == [("1", True)]
+
+
+def test_closing_run_is_not_repeated(spark, data_root):
+    """The state is loaded once more only if Spark did not close the frames by itself."""
+    from tessera.session import scratch_dir
+    from tessera.sources.sinks import committed
+    from tessera.streaming import jobs
+    work = scratch_dir(spark, "matches")
+    jobs.run_camera_match_job(spark, *typed.feed_locations(os.path.join(data_root, "sf0.001")), work, end_of_input=True)
+    markers = [committed(spark, f"{work}/marked/rows/batch_id={999999999990 + step}") for step in (0, 1)]
+    assert markers == [True, False]
