@@ -7,7 +7,7 @@ or after ``ts + ttl`` do not count) and is built from the shared operators in
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tessera.functions.columns import DEFAULT_TTL_MINUTES, needed_cameras, sorted_strings
@@ -79,34 +79,41 @@ def outcomes(requests: DataFrame, arrivals: DataFrame,
     return outcomes_of(current_requests(requests), arrival_presence(arrivals))
 
 
-def all_outcomes(current: DataFrame, presence: DataFrame) -> DataFrame:
+def all_outcomes(current: DataFrame, presence: DataFrame, *more: str) -> DataFrame:
     """Outcome of every current request and of every camera that is missing or unrequested.
 
     Columns: kind, ts, cube_id, cam_id, seq, required, remaining,
     missing_cameras.  Requests are 'completed', 'unmatched' or 'empty' (no
-    camera listed).  One full join pairs needs with arrivals, and one
-    aggregation folds the pairs: an unmatched one goes to its camera, and to its
+    camera listed).  Needs and arrivals meet in a window by frame and camera, and one
+    aggregation folds them: an unmatched one goes to its camera, and to its
     request if it has one.  Of the matched ones only a request's first goes on; it
-    has the request's columns.
+    has the request's columns.  Rows that are dealt by frame stay where they are.
+
+    ``more`` names columns of both inputs that tell apart frames of equal time.
     """
+    frame = ["ts", *more]
     needed = needed_cameras("cameras")
     first = F.coalesce(F.col("_i"), F.lit(0)) == 0
-    needs = (current.select("ts", "cube_id", "seq", F.size(needed).cast("bigint").alias("required"),
+    needs = (current.select(*frame, "cube_id", "seq", F.size(needed).cast("bigint").alias("required"),
                             F.posexplode_outer(needed).alias("_i", "cam_id"))
-             .select("ts", "cube_id", "cam_id", *[F.when(first, F.col(c)).alias(c) for c in ("seq", "required")]))
-    came = presence.select("ts", "cam_id", F.lit(True).alias("_came"))
-    absent = F.col("cam_id").isNotNull() & F.col("_came").isNull()
+             .select(*frame, "cube_id", "cam_id", *[F.when(first, F.col(c)).alias(c) for c in ("seq", "required")],
+                     F.lit(False).alias("_came")))
+    came = presence.select(*frame, "cam_id", F.lit(True).alias("_came"))
+    tile = Window.partitionBy(*frame, "cam_id")
+    absent = F.col("cam_id").isNotNull() & ~F.col("_arrived")
     null_str = F.lit(None).cast("string")
     request = F.struct("cube_id", null_str.alias("cam_id"))
     camera = F.struct(null_str.alias("cube_id"), "cam_id")
     told = (F.when(F.col("cube_id").isNull(), F.array(camera))
             .when(absent, F.array(request, camera)).when(F.col("required").isNotNull(), F.array(request)))
-    pairs = (needs.join(came, ["ts", "cam_id"], "full")
-             .select("ts", F.explode(told).alias("_to"), "seq", "required",
+    pairs = (needs.unionByName(came, allowMissingColumns=True)
+             .withColumns({"_arrived": F.max("_came").over(tile), "_wanted": ~F.min("_came").over(tile)})
+             .filter("not (_came and _wanted)")
+             .select(*frame, F.explode(told).alias("_to"), "seq", "required",
                      F.col("cube_id").isNotNull().alias("_needed"),
                      F.when(absent, F.col("cam_id")).alias("_absent")))
     is_request = F.col("cube_id").isNotNull()
-    folded = (pairs.groupBy("ts", F.col("_to.cube_id").alias("cube_id"), F.col("_to.cam_id").alias("cam_id"))
+    folded = (pairs.groupBy(*frame, F.col("_to.cube_id").alias("cube_id"), F.col("_to.cam_id").alias("cam_id"))
               .agg(F.max("seq").alias("seq"), F.max("required").alias("required"),
                    F.max("_needed").alias("_needed"),
                    F.collect_list(F.when(F.col("_to.cube_id").isNotNull(), F.col("_absent"))).alias("_missing")))
@@ -114,17 +121,17 @@ def all_outcomes(current: DataFrame, presence: DataFrame) -> DataFrame:
             .when(is_request & (F.size("_missing") == 0), "completed")
             .when(is_request, "unmatched").when(F.col("_needed"), "missing").otherwise("orphan"))
     return folded.select(
-        kind.alias("kind"), "ts", "cube_id", "cam_id",
+        kind.alias("kind"), *frame, "cube_id", "cam_id",
         *[F.when(is_request, value).alias(name) for name, value in [
             ("seq", F.col("seq")), ("required", F.col("required")),
             ("remaining", F.size("_missing").cast("bigint")),
             ("missing_cameras", sorted_strings("_missing"))]])
 
 
-def outcomes_of(current: DataFrame, presence: DataFrame) -> DataFrame:
+def outcomes_of(current: DataFrame, presence: DataFrame, *more: str) -> DataFrame:
     """Outcome rows from current requests and arrival presence (see :func:`outcomes`)."""
-    return (all_outcomes(current, presence).filter(F.col("kind") != "empty")
-            .select("kind", "ts", "cube_id", "cam_id", "remaining"))
+    return (all_outcomes(current, presence, *more).filter(F.col("kind") != "empty")
+            .select("kind", "ts", "cube_id", "cam_id", "remaining", *more))
 
 
 def frame_cogroup(requests: DataFrame, arrivals: DataFrame) -> DataFrame:

@@ -9,12 +9,13 @@ Reports plus corrections equal the outcomes over all rows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from tessera.functions.columns import DEFAULT_TTL_MINUTES
+from tessera.operators.dealing import by_frame
 from tessera.operators.reports import outcomes_of
 from tessera.sources.sinks import committed, committed_attempt, read_committed, write_attempt
 from tessera.streaming.clock import MARKED_SCHEMA, batch_folder, mark_batch
@@ -39,26 +40,28 @@ def net_changes(changes: DataFrame) -> DataFrame:
             .select(*CORRECTION_SCHEMA.fieldNames()))
 
 
-def outcome_changes(before: DataFrame, after: DataFrame) -> DataFrame:
-    """What changes in the outcomes when the rows ``before`` become ``after``."""
-    def told(rows: DataFrame, sign: int) -> DataFrame:
-        return outcomes_of(final_requests(rows), arrived_cameras(rows)).withColumn("change", F.lit(sign))
+def outcome_changes(rows: DataFrame, known: Column) -> DataFrame:
+    """What changes in the outcomes when the other ``rows`` join those that were ``known``."""
+    def told(dealt: DataFrame) -> DataFrame:
+        # both states of a frame are told side by side, so each row travels once
+        signs = F.when(known, F.array(F.lit(-1), F.lit(1))).otherwise(F.array(F.lit(1)))
+        both = dealt.select("*", F.explode(signs).alias("change"))
+        return net_changes(outcomes_of(final_requests(both, "change"), arrived_cameras(both, "change"), "change"))
 
-    return net_changes(told(before, -1).unionByName(told(after, 1)))
+    return by_frame(rows, told)
 
 
 def correct_batch(batch: DataFrame, batch_id: int, workdir: str, ttl_minutes: int) -> None:
     """Write the corrections that one micro-batch brings (the ``foreachBatch`` body)."""
     spark, target = batch.sparkSession, f"{workdir}/corrections/batch_id={batch_id:012d}"
-    marked, history = f"{workdir}/marked", f"{workdir}/history"
+    marked = f"{workdir}/marked"
     mark_batch(batch, batch_id, marked, FEEDS, ttl_minutes)
     if committed(spark, target):
         return
     rows = spark.read.schema(MARKED_SCHEMA).parquet(committed_attempt(spark, batch_folder(marked, "rows", batch_id)))
-    add_batch(rows, batch_id, history)
-    after = touched_frames(spark, history, rows.filter("late"), MARKED_SCHEMA)
-    before = after.filter(~F.col("late") | (F.col("batch") < batch_id))
-    write_attempt(outcome_changes(before, after), target)
+    add_batch(rows, batch_id, marked)
+    touched = touched_frames(spark, marked, rows.filter("late"), MARKED_SCHEMA)
+    write_attempt(outcome_changes(touched, ~F.col("late") | (F.col("batch") < batch_id)), target)
 
 
 def start_corrections(rows: DataFrame, workdir: str, ttl_minutes: int = DEFAULT_TTL_MINUTES,
