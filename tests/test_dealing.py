@@ -1,11 +1,14 @@
 import datetime as dt
+from functools import partial
 
 import pytest
 from pyspark.sql import functions as F
 
+from tessera.operators.dealing import by_frame
 from tessera.sources.feeds import ARRIVAL_SCHEMA, REQUEST_SCHEMA
 from tessera.streaming.corrections import outcome_changes
 from tessera.streaming.history import add_batch, touched_frames
+from tessera.streaming.release import releases
 from tessera.streaming.sources import tag_feeds
 
 START = dt.datetime(2024, 5, 6)
@@ -27,6 +30,7 @@ def rows(spark, tmp_path_factory):
 
 WORK = {
     "changes": lambda rows: outcome_changes(rows, ~F.col("late")),
+    "releases": lambda rows: by_frame(rows.withColumn("at", F.struct("batch", "pos")), partial(releases, dealt=True)),
 }
 
 
@@ -35,10 +39,19 @@ def _plan(df):
 
 
 @pytest.mark.parametrize("name", WORK)
+def test_rows_are_dealt_by_frame_and_stay_there(rows, name):
     shuffles = [line for line in _plan(WORK[name](rows)).splitlines() if "Exchange" in line]
     assert shuffles and all("REPARTITION_BY_NUM" in line for line in shuffles)
 
 
+def test_large_frames_give_the_same_rows(rows):
+    placed = rows.withColumn("at", F.struct("batch", "pos"))
+    whole = by_frame(placed, partial(releases, dealt=True))
+    split = by_frame(placed, partial(releases, dealt=True), releases, large_frame=20)
+    assert whole.count() > 0
+    assert whole.exceptAll(split).count() == split.exceptAll(whole).count() == 0
+
+
 def test_history_keeps_each_row_once_and_reads_the_frames_asked_for(spark, rows, tmp_path):
     history = str(tmp_path / "history")
     fields = rows.drop("batch")
