@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from tessera.operators.dealing import by_frame
 from tessera.sources.feeds import ARRIVAL_SCHEMA, REQUEST_SCHEMA
 from tessera.streaming.corrections import outcome_changes
+from tessera.streaming.frames import frame_outcomes
 from tessera.streaming.history import add_batch, touched_frames
 from tessera.streaming.release import releases
 from tessera.streaming.sources import tag_feeds
@@ -29,6 +30,7 @@ def rows(spark, tmp_path_factory):
 
 
 WORK = {
+    "outcomes": frame_outcomes,
     "changes": lambda rows: outcome_changes(rows, ~F.col("late")),
     "releases": lambda rows: by_frame(rows.withColumn("at", F.struct("batch", "pos")), partial(releases, dealt=True)),
 }
