@@ -5,6 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tessera.operators.dealing import by_frame
+from tessera.operators.graph import cube_links
 from tessera.sources.feeds import ARRIVAL_SCHEMA, REQUEST_SCHEMA
 from tessera.streaming.corrections import outcome_changes
 from tessera.streaming.frames import frame_outcomes
@@ -29,6 +30,10 @@ def rows(spark, tmp_path_factory):
     return spark.read.parquet(path)
 
 
+def _requests(rows):
+    return rows.filter("feed = 'request'").select(*REQUEST_SCHEMA.fieldNames())
+
+
 WORK = {
     "outcomes": frame_outcomes,
     "changes": lambda rows: outcome_changes(rows, ~F.col("late")),
@@ -46,6 +51,11 @@ def test_rows_are_dealt_by_frame_and_stay_there(rows, name):
     assert shuffles and all("REPARTITION_BY_NUM" in line for line in shuffles)
 
 
+def test_needs_are_not_sent_between_tasks(rows):
+    _, edges = cube_links(_requests(rows))
+    assert "ENSURE_REQUIREMENTS" not in _plan(edges).split("BroadcastExchange")[0]
+
+
 def test_large_frames_give_the_same_rows(rows):
     placed = rows.withColumn("at", F.struct("batch", "pos"))
     whole = by_frame(placed, partial(releases, dealt=True))
