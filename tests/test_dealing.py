@@ -10,6 +10,7 @@ from tessera.sources.feeds import ARRIVAL_SCHEMA, REQUEST_SCHEMA
 from tessera.streaming.corrections import outcome_changes
 from tessera.streaming.frames import frame_outcomes
 from tessera.streaming.history import add_batch, touched_frames
+from tessera.streaming.matching import arrival_dedup
 from tessera.streaming.release import releases
 from tessera.streaming.sources import tag_feeds
 
@@ -64,6 +65,10 @@ def test_large_frames_give_the_same_rows(rows):
     assert whole.exceptAll(split).count() == split.exceptAll(whole).count() == 0
 
 
+def test_first_arrivals_are_kept_without_sorting(rows):
+    assert "SortAggregate" not in _plan(arrival_dedup(rows))
+
+
 def test_history_keeps_each_row_once_and_reads_the_frames_asked_for(spark, rows, tmp_path):
     history = str(tmp_path / "history")
     fields = rows.drop("batch")
